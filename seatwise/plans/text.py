@@ -1,0 +1,17 @@
+"""Reports and stage totals rendered as ``key<TAB>value`` text lines.
+
+The text form is what report files and saved stage folders contain. As a
+DataFrame it is one ``line`` column ordered by the UTF-8 bytes of the key;
+writing it out is :func:`seatwise.sources.sinks.write_report`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from seatwise.sources.sinks import report_lines
+
+
+def rendered(df: DataFrame, shape: str, value: str) -> DataFrame:
+    """One ``line`` per row of ``df``: the key of ``shape``, a tab, then ``value`` in decimal."""
+    return report_lines(df, shape, value)
