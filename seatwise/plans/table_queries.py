@@ -84,6 +84,11 @@ def dept_enrollment_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.department_enrollment_by_year(_wide(spark, tables_dir), None)
 
 
+def eng_enrollment_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ENG enrollment per calendar year: the first stage of the ENG change report."""
+    return reports.department_enrollment_by_year(_wide(spark, tables_dir), "ENG")
+
+
 def utilization_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed truncated seat utilization per year."""
     return reports.seat_utilization_by_year(_narrow(spark, tables_dir), "truncated")
