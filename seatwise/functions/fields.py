@@ -66,7 +66,9 @@ def year_of(semester: Column | str) -> Column:
     ``Fall 2006`` gives 2006. ``Fall``, ``Fall TBD``, ``Unknown`` and
     ``Fall  2006`` (two spaces: the second piece is empty) give ``NULL``.
     """
-    return unsigned_int(F.get(F.split(_col(semester), " ", -1), 1))
+    s = _col(semester)
+    second_piece = F.when(F.instr(s, " ") > 0, F.substring_index(F.substring_index(s, " ", 2), " ", -1))
+    return unsigned_int(second_piece)
 
 
 def building_of(location: Column | str) -> Column:

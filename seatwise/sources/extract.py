@@ -48,33 +48,46 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_sections(lines: DataFrame, layout: T.StructType) -> DataFrame:
+def _split_once(lines: DataFrame, keep: list[str]) -> DataFrame:
+    # The split array is produced by a generator. Catalyst inlines a projected
+    # expression into every filter it pushes below the projection, and filter
+    # code gets no common-subexpression elimination, so a projected split would
+    # be recomputed once per predicate. A generator output cannot be inlined:
+    # each line is split exactly once and predicates read array elements.
+    return lines.select(*keep, F.explode(F.array(F.split(F.col("line"), ",", -1))).alias("_fields"))
+
+
+def parse_sections(lines: DataFrame, layout: T.StructType, keep_line: bool = False) -> DataFrame:
     """Parse a lines DataFrame in ``layout`` into the canonical section table.
 
     The line is split once at every comma (quotes are plain text, trailing
     empty fields are kept) and the layout's positions are picked from that
     array. A field beyond the end of the line is ``NULL``; so are the season,
-    year and building derived from a ``NULL`` field.
+    year and building derived from a ``NULL`` field. ``keep_line`` also keeps
+    the raw ``line`` column.
     """
     positions = field_positions(layout)
-    fields = F.split(F.col("line"), ",", -1)
 
     def raw(name: str) -> Column:
         if name in positions:
-            return F.get(fields, positions[name])
+            return F.get(F.col("_fields"), positions[name])
         return F.lit(None).cast("string")
 
     lineage = [
         (F.col(c) if c in lines.columns else F.lit(None)).cast(SECTION_SCHEMA[c].dataType).alias(c)
         for c in LINEAGE
     ]
-    parsed = lines.select(*lineage, *[raw(n).alias(n) for n in SECTION_FIELDS])
+    extra = ["line"] if keep_line else []
+    parsed = _split_once(lines.select(*lineage, "line"), [*LINEAGE, *extra]).select(
+        *LINEAGE, *extra, *[raw(n).alias(n) for n in SECTION_FIELDS]
+    )
     return parsed.select(
         *LINEAGE,
         *SECTION_FIELDS,
         season_of("semester").alias("season"),
         year_of("semester").alias("year"),
         building_of("location").alias("building"),
+        *extra,
     )
 
 
@@ -100,23 +113,20 @@ def read_narrow_schedule(spark: SparkSession, path: str, fmt: str = "parquet") -
     return narrow_sections(lines)
 
 
-def unusable_line(layout: T.StructType) -> Column:
-    """True for a line no report of ``layout`` can use.
+def unusable(sections: DataFrame) -> Column:
+    """True for a section row no report can use.
 
     Every report needs a year and an enrollment; the loosest enrollment rule
     any report applies is an optional sign then ASCII digits within 32 bits.
     Headers, empty lines and short lines all fail this.
     """
-    positions = field_positions(layout)
-    fields = F.split(F.col("line"), ",", -1)
-    semester = F.get(fields, positions["semester"])
-    enrolled = F.get(fields, positions["enrolled_raw"])
-    return year_of(semester).isNull() | signed_int(enrolled).isNull()
+    return F.col("year").isNull() | signed_int("enrolled_raw").isNull()
 
 
 def line_rejects(lines: DataFrame, layout: T.StructType) -> DataFrame:
     """Lines of ``layout`` that feed no report, as given: ``batch_id, file_name, line_no, line``."""
-    return lines.filter(unusable_line(layout)).select("batch_id", "file_name", "line_no", "line")
+    sections = parse_sections(lines, layout, keep_line=True)
+    return sections.filter(unusable(sections)).select("batch_id", "file_name", "line_no", "line")
 
 
 def layout_named(name: str) -> T.StructType:
