@@ -17,26 +17,31 @@ def pair_consecutive_years(df: DataFrame, keys: Iterable[str], value: str) -> Da
 
     ``df`` has one row per ``keys`` and ``year``. Returns ``keys..., year_from,
     year_to, total_from, total_to`` for every year ``y`` where ``y`` and
-    ``y + 1`` both have a total; a missing year breaks the chain. This is an
-    equi-join on the keys and ``year``; keys compare null-safely. Totals keep
+    ``y + 1`` both have a total; a missing year breaks the chain. Totals keep
     their type.
+
+    Each total is fanned out into the two spans that contain it
+    (:func:`expand_year_spans`) and the spans are aggregated: a span that
+    receives a total from both of its years is a pair. This needs no self-join
+    (which would scan the input twice) and no window over all years (which
+    would run in one partition when there are no keys).
     """
     keys = list(keys)
-    later = df.select(
-        *[F.col(k).alias(f"_later_{k}") for k in keys],
-        # The later year of the pair, as the earlier year it follows.
-        (F.col("year") - F.lit(1)).alias("_later_prev_year"),
-        F.col("year").alias("year_to"),
-        F.col(value).alias("total_to"),
+    spans = expand_year_spans(df, keys, value).filter(
+        F.col("year_from").isNotNull() & F.col("year_to").isNotNull()
     )
-    cond = [F.col("year") == F.col("_later_prev_year")]
-    cond += [F.col(k).eqNullSafe(F.col(f"_later_{k}")) for k in keys]
-    return df.join(later, on=cond, how="inner").select(
-        *keys,
-        F.col("year").alias("year_from"),
-        "year_to",
-        F.col(value).alias("total_from"),
-        "total_to",
+    earlier = F.col("year") == F.col("year_from")
+    later = F.col("year") == F.col("year_to")
+    return (
+        spans.groupBy(*keys, "year_from", "year_to")
+        .agg(
+            F.count(F.when(earlier, F.lit(1))).alias("_n_from"),
+            F.count(F.when(later, F.lit(1))).alias("_n_to"),
+            F.max(F.when(earlier, F.col(value))).alias("total_from"),
+            F.max(F.when(later, F.col(value))).alias("total_to"),
+        )
+        .filter((F.col("_n_from") > 0) & (F.col("_n_to") > 0))
+        .select(*keys, "year_from", "year_to", "total_from", "total_to")
     )
 
 
@@ -45,7 +50,7 @@ def year_over_year_delta(df: DataFrame, keys: Iterable[str], value: str) -> Data
 
     Gaps are not bridged: a year without a total ends a pair. With keys this
     is a ``lag`` over each key's years (a handful of rows per key); without
-    keys it is the equi-join of :func:`pair_consecutive_years`, so the
+    keys it is the span aggregation of :func:`pair_consecutive_years`, so the
     comparison never funnels through a single window partition.
     """
     keys = list(keys)
@@ -85,7 +90,7 @@ def expand_year_spans(df: DataFrame, keys: Iterable[str], value: str) -> DataFra
         F.struct(F.try_subtract(y, F.lit(1)).alias("year_from"), y.alias("year_to")),
         F.struct(y.alias("year_from"), F.try_add(y, F.lit(1)).alias("year_to")),
     )
-    return df.select(*keys, "year", F.col(value).cast("bigint").alias(value), F.explode(spans).alias("_span")).select(
+    return df.select(*keys, "year", F.col(value), F.explode(spans).alias("_span")).select(
         *keys, "_span.year_from", "_span.year_to", "year", value
     )
 
