@@ -48,19 +48,24 @@ def row_accounting(wide_lines: DataFrame, narrow_lines: DataFrame) -> DataFrame:
     )
 
 
-def _accounting_rows(agg: DataFrame, layout: str, reports: dict[str, dict[str, Column]]) -> DataFrame:
-    out = None
-    for name, reasons in reports.items():
-        row = agg.select(
+REASONS = ("no_year", "bad_enrolled", "bad_capacity", "excluded")
+
+
+def _accounting_rows(agg: DataFrame, layout: str, reports: dict[str, tuple]) -> DataFrame:
+    # One aggregate row per layout, turned into one row per report by a
+    # generator, so the extract is scanned once whatever the number of reports.
+    per_report = F.array(*[
+        F.struct(
             F.lit(name).alias("report"),
             F.lit(layout).alias("layout"),
             F.col("_read").alias("lines_read"),
             (F.col("_read") - F.col(f"{name}__dropped")).alias("lines_kept"),
             F.col(f"{name}__dropped").alias("lines_dropped"),
-            *[F.col(f"{name}__{r}").alias(r) for r in ("no_year", "bad_enrolled", "bad_capacity", "excluded")],
+            *[F.col(f"{name}__{r}").alias(r) for r in REASONS],
         )
-        out = row if out is None else out.unionByName(row)
-    return out
+        for name in reports
+    ])
+    return agg.select(F.inline(per_report))
 
 
 def _reason_sums(name: str, no_year: Column, bad_enrolled: Column, bad_capacity: Column, excluded: Column) -> list[Column]:
@@ -123,7 +128,7 @@ def replay_term_totals(saved_lines: DataFrame, sections: DataFrame) -> DataFrame
     both sides exist and are equal. Both sides are small totals, joined with
     a full outer equi-join.
     """
-    saved = stage_totals(saved_lines, "dept_term_unused", "dept_term").select(
+    saved = stage_totals(saved_lines, "dept_term_unused", "dept_term", ["dept", "year", "season"]).select(
         "dept", "year", "season", F.col("value").alias("saved")
     )
     recomputed = department_term_totals(sections).select(

@@ -78,12 +78,15 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stage_totals(saved: DataFrame, stage: str | None, shape: str) -> DataFrame:
+def stage_totals(
+    saved: DataFrame, stage: str | None, shape: str, group_order: list[str] | None = None
+) -> DataFrame:
     """Sum saved values per key of one stage and split the keys into dimension columns.
 
     Values of one key add up over runs, output files and repeated lines.
     Keys that do not match ``shape`` are skipped. The result has the shape's
-    dimension columns and ``value``.
+    dimension columns and ``value``. ``group_order`` orders the grouping
+    columns, so a later join on the same keys can reuse the partitioning.
     """
     rows = saved
     if stage is not None and "stage" in saved.columns:
@@ -98,6 +101,6 @@ def stage_totals(saved: DataFrame, stage: str | None, shape: str) -> DataFrame:
     return (
         rows.filter(present)
         .select(*[c.alias(n) for n, c in dims.items()], "value")
-        .groupBy(*dims)
+        .groupBy(*(group_order or list(dims)))
         .agg(F.sum("value").alias("value"))
     )

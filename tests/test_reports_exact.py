@@ -95,3 +95,23 @@ def test_parse_keeps_raw_text_and_missing_fields(spark):
     assert (short.semester, short.dept, short.season, short.year, short.building) == (None,) * 5
     blank = sections[len(fixtures.SECTIONS) + 2]
     assert (blank.semester, blank.enrolled_raw, blank.year) == (None, None, None)
+
+
+def test_row_accounting_matches_each_reports_rows(spark):
+    from seatwise.plans import quality, rules
+
+    wide, narrow = fixtures.wide_lines(spark), fixtures.narrow_lines(spark)
+    got = {r.report: r for r in quality.row_accounting(wide, narrow).collect()}
+    kept = {
+        "eng_enrollment_change": rules.enrollment_rows(wide_sections(wide), "ENG").count(),
+        "dept_season_gap": rules.department_gap_rows(wide_sections(wide)).count(),
+        "seat_utilization_change": rules.utilization_rows(narrow_sections(narrow)).count(),
+        "worst_utilized_building": rules.building_rows(narrow_sections(narrow)).count(),
+        "course_season_gap": rules.course_gap_rows(narrow_sections(narrow)).count(),
+    }
+    assert got.keys() == kept.keys()
+    for name, row in got.items():
+        assert row.lines_kept == kept[name], name
+        assert row.lines_read == (wide if row.layout == "wide" else narrow).count()
+        assert row.lines_kept + row.lines_dropped == row.lines_read
+        assert row.no_year + row.bad_enrolled + row.bad_capacity + row.excluded == row.lines_dropped
