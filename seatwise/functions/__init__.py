@@ -13,7 +13,7 @@ from seatwise.functions.fields import (
     unused_seats,
     year_of,
 )
-from seatwise.functions.keys import report_key, split_report_key
+from seatwise.functions.keys import report_key, report_key_parts
 
 __all__ = [
     "building_of",
@@ -21,10 +21,10 @@ __all__ = [
     "fill_ratio",
     "integer_divide",
     "report_key",
+    "report_key_parts",
     "season_of",
     "signed_int",
     "signed_long",
-    "split_report_key",
     "truncated_utilization",
     "unsigned_int",
     "unused_seats",

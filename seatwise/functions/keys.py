@@ -3,7 +3,7 @@
 Saved totals and reports are ``key<TAB>value`` lines whose key packs several
 dimensions into one string. Inside the engine the dimensions stay separate
 typed columns; keys are rendered only at a sink (:func:`report_key`) and split
-again only when saved text is read back (:func:`split_report_key`).
+again only when saved text is read back (:func:`report_key_parts`).
 
 Key shapes, by name:
 
@@ -75,7 +75,7 @@ KEY_PATTERNS = {
 }
 
 
-def split_report_key(key: Column | str, shape: str) -> dict[str, Column]:
+def report_key_parts(key: Column | str, shape: str) -> dict[str, Column]:
     """Columns recovered from a saved key of ``shape``; all ``NULL`` when it does not match.
 
     ``year`` comes back as INT (``NULL`` beyond the INT range), the other parts

@@ -13,7 +13,7 @@ from seatwise.operators.aggregates import (
     utilization_by_year,
 )
 from seatwise.operators.columns import (
-    split_key_columns,
+    split_report_key,
     with_building,
     with_counts,
     with_report_key,
@@ -65,7 +65,7 @@ __all__ = [
     "pair_consecutive_years",
     "season_difference",
     "season_pivot",
-    "split_key_columns",
+    "split_report_key",
     "top_per_group",
     "total_by",
     "unused_seats_by_building",

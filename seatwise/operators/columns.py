@@ -18,7 +18,7 @@ from seatwise.functions.fields import (
     unused_seats,
     year_of,
 )
-from seatwise.functions.keys import report_key, split_report_key
+from seatwise.functions.keys import report_key, report_key_parts
 
 
 def with_term(df: DataFrame) -> DataFrame:
@@ -73,6 +73,6 @@ def with_report_key(df: DataFrame, shape: str) -> DataFrame:
     return df.withColumn("key", report_key(shape))
 
 
-def split_key_columns(df: DataFrame, shape: str, key: str = "key") -> DataFrame:
+def split_report_key(df: DataFrame, shape: str, key: str = "key") -> DataFrame:
     """Add the dimension columns recovered from a saved ``key`` of ``shape``."""
-    return df.withColumns(split_report_key(key, shape))
+    return df.withColumns(report_key_parts(key, shape))

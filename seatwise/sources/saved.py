@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.functions.fields import signed_long
-from seatwise.functions.keys import split_report_key
+from seatwise.functions.keys import report_key_parts
 
 SAVED_LOCATION = ("run_id", "stage", "out_file", "line_no")
 
@@ -94,7 +94,7 @@ def stage_totals(
     if "key" not in rows.columns:
         rows = rows.select(saved_key().alias("key"), saved_value().alias("value"))
     rows = rows.filter(F.col("value").isNotNull())
-    dims = split_report_key("key", shape)
+    dims = report_key_parts("key", shape)
     present = F.lit(True)
     for column in dims.values():
         present = present & column.isNotNull()
