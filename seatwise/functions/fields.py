@@ -100,3 +100,9 @@ def fill_ratio(enrolled_total: Column | str, capacity_total: Column | str) -> Co
     return (F.lit(100.0) * _col(enrolled_total).cast("double")) / F.nullif(
         _col(capacity_total).cast("double"), F.lit(0.0)
     )
+
+
+def utc_year(ts: Column | str) -> Column:
+    """Calendar year of a timestamp in UTC, whatever the session time zone."""
+    wall_clock = _col(ts).cast("timestamp_ntz")
+    return F.year(F.convert_timezone(F.current_timezone(), F.lit("UTC"), wall_clock))

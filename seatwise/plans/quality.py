@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.functions.fields import signed_int, unsigned_int
+from seatwise.functions.fields import signed_int, unsigned_int, utc_year
 from seatwise.operators.filters import UNKNOWN_BUILDINGS, UNKNOWN_LOCATIONS, UNKNOWN_SEMESTER
 from seatwise.plans.reports import department_term_totals
-from seatwise.sources.extract import narrow_sections, wide_sections
+from seatwise.sources.extract import narrow_sections, parse_sections, wide_sections
+from seatwise.sources.layouts import NARROW_LAYOUT, WIDE_LAYOUT
 from seatwise.sources.saved import stage_totals
 
 
@@ -30,6 +31,29 @@ def repeated_rows(wide_lines: DataFrame, narrow_lines: DataFrame) -> DataFrame:
     )
 
 
+def late_loaded_lines(wide_lines: DataFrame, narrow_lines: DataFrame) -> DataFrame:
+    """How many lines of each semester year were loaded in a later calendar year.
+
+    ``layout, year, lines, late_lines, max_lag_years`` for every layout and
+    semester year with at least one line: ``late_lines`` were loaded (UTC) in
+    a calendar year after ``year``, ``max_lag_years`` is the largest such gap
+    (0 when none). Late lines still count toward their own semester in every
+    report, which is why the streaming totals set no watermark.
+    """
+    out = None
+    for name, lines, layout in (("wide", wide_lines, WIDE_LAYOUT), ("narrow", narrow_lines, NARROW_LAYOUT)):
+        loaded = lines.select("line", utc_year("loaded_at").alias("load_year"))
+        parsed = parse_sections(loaded, layout, carry=("load_year",)).filter(F.col("year").isNotNull())
+        lag = F.col("load_year") - F.col("year")
+        rows = parsed.groupBy("year").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(lag > 0, F.lit(1))).alias("late_lines"),
+            F.greatest(F.max(lag), F.lit(0)).cast("int").alias("max_lag_years"),
+        ).select(F.lit(name).alias("layout"), "year", "lines", "late_lines", "max_lag_years")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def _flag(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
 

@@ -79,6 +79,15 @@ def year_spans(sections: DataFrame, dept: str | None = "ENG") -> DataFrame:
     return expand_year_spans(department_enrollment_by_year(sections, dept), ["dept"], "enrolled")
 
 
+def department_fill_ratio(sections: DataFrame) -> DataFrame:
+    """``dept, year, utilization``: ``100 * sum(enrolled) / sum(capacity)`` per department and year.
+
+    Uses the utilization report's rules (unsigned counts, capacity not 0), so
+    it is the department view of the yearly fill ratio.
+    """
+    return fill_ratio_by(utilization_rows(sections), ["dept", "year"])
+
+
 def department_year_runs(sections: DataFrame) -> DataFrame:
     """``dept, first_year, last_year, years``: unbroken runs of years with enrollment rows."""
     return year_runs(enrollment_rows(sections, None).select("dept", "year"), ["dept"])
@@ -138,6 +147,15 @@ def worst_utilized_building(
     return top_per_group(building_unused_seats(sections, mode, order_by), ["year"], "unused_seats", "building")
 
 
+def building_year_runs(sections: DataFrame) -> DataFrame:
+    """``building, first_year, last_year, years``: unbroken runs of years with usable sections.
+
+    Uses the worst-building report's rules; shows which buildings drop out of
+    (or join) the yearly comparison.
+    """
+    return year_runs(building_rows(sections).select("building", "year"), ["building"])
+
+
 def building_fill_ratio(sections: DataFrame) -> DataFrame:
     """``year, building, utilization``: ``100 * sum(enrolled) / sum(capacity)``, ``NULL`` at zero capacity."""
     return fill_ratio_by(building_rows(sections), ["year", "building"])

@@ -175,6 +175,21 @@ def all_dept_enrollment_change(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.department_enrollment_change(_wide(spark, tables_dir), None)
 
 
+def dept_year_utilization_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seat fill ratio per department and year, utilization-report rules."""
+    return reports.department_fill_ratio(_wide(spark, tables_dir))
+
+
+def building_year_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of consecutive years with usable sections, per building."""
+    return reports.building_year_runs(_narrow(spark, tables_dir))
+
+
+def late_loaded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per layout and semester year: lines loaded in a later calendar year, and the largest lag."""
+    return quality.late_loaded_lines(wide_lines(spark, tables_dir), narrow_lines(spark, tables_dir))
+
+
 def dept_year_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unbroken runs of consecutive years with enrollment, per department."""
     return reports.department_year_runs(_wide(spark, tables_dir))

@@ -57,14 +57,16 @@ def _split_once(lines: DataFrame, keep: list[str]) -> DataFrame:
     return lines.select(*keep, F.explode(F.array(F.split(F.col("line"), ",", -1))).alias("_fields"))
 
 
-def parse_sections(lines: DataFrame, layout: T.StructType, keep_line: bool = False) -> DataFrame:
+def parse_sections(
+    lines: DataFrame, layout: T.StructType, keep_line: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Parse a lines DataFrame in ``layout`` into the canonical section table.
 
     The line is split once at every comma (quotes are plain text, trailing
     empty fields are kept) and the layout's positions are picked from that
     array. A field beyond the end of the line is ``NULL``; so are the season,
     year and building derived from a ``NULL`` field. ``keep_line`` also keeps
-    the raw ``line`` column.
+    the raw ``line`` column; ``carry`` names further input columns to keep.
     """
     positions = field_positions(layout)
 
@@ -77,8 +79,8 @@ def parse_sections(lines: DataFrame, layout: T.StructType, keep_line: bool = Fal
         (F.col(c) if c in lines.columns else F.lit(None)).cast(SECTION_SCHEMA[c].dataType).alias(c)
         for c in LINEAGE
     ]
-    extra = ["line"] if keep_line else []
-    parsed = _split_once(lines.select(*lineage, "line"), [*LINEAGE, *extra]).select(
+    extra = (["line"] if keep_line else []) + list(carry)
+    parsed = _split_once(lines.select(*lineage, "line", *carry), [*LINEAGE, *extra]).select(
         *LINEAGE, *extra, *[raw(n).alias(n) for n in SECTION_FIELDS]
     )
     return parsed.select(

@@ -119,3 +119,20 @@ def test_last_value_breaks_order_ties_by_larger_value(spark):
     assert [tuple(r) for r in got] == [("k", -1)]
     only_first = df.filter("batch_id = 1")
     assert [tuple(r) for r in last_value_per_key(only_first, ["key"], "v", ["batch_id", "file_name", "line_no"]).collect()] == [("k", 7)]
+
+
+def test_utc_year_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from seatwise.functions.fields import utc_year
+
+    # 2000-01-01 03:00 UTC is still 1999 in Los Angeles.
+    instant = dt.datetime(2000, 1, 1, 3, 0, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(instant,)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(utc_year("ts")).first()[0] == 2000, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
