@@ -25,6 +25,12 @@ def build_session(app_name: str = "seatwise", master: str | None = None, shuffle
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Streaming aggregation state lives in RocksDB off the JVM heap, so
+        # millions of groups (course titles x terms) do not pressure executors.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)

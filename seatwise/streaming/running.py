@@ -10,10 +10,11 @@ row rules and grouped totals as the batch reports run on each micro-batch.
   rows. No watermark is set: a file loaded years after its semester still
   counts toward that semester.
 * Each micro-batch appends the groups it changed, tagged with the batch
-  number, to a Parquet changelog. The current totals are the latest value of
-  every group in the changelog. A micro-batch replayed after a failure
-  appends identical rows under the same number, so readers never see a
-  double count.
+  number, to a Parquet changelog partitioned by that number. The current
+  totals are the latest value of every group. A micro-batch replayed after a
+  failure appends identical rows under the same number, so readers never see
+  a double count. :func:`compact_running_totals` folds the changelog into a
+  snapshot, after which reads skip the older changelog folders.
 * Quarantined lines go to Spark's file sink, which commits each micro-batch
   exactly once through its own metadata log.
 """
@@ -55,7 +56,12 @@ def extract_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 def _changelog_writer(changelog: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(changelog)
+        (
+            batch.withColumn("_epoch", F.lit(epoch).cast("bigint"))
+            .write.mode("append")
+            .partitionBy("_epoch")
+            .parquet(changelog)
+        )
 
     return write
 
@@ -82,21 +88,65 @@ def start_running_totals(
     return writer.start()
 
 
+def _log_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("_epoch", T.LongType(), True)])
+
+
+def _latest_snapshot(spark: SparkSession, work_dir: str) -> int | None:
+    snapshots = f"{work_dir}/snapshots"
+    if not path_exists(spark, snapshots):
+        return None
+    row = spark.read.parquet(snapshots).select(F.max("_epoch")).first()
+    return row[0] if row else None
+
+
 def current_totals(
     spark: SparkSession, work_dir: str, keys: Iterable[str], values: Iterable[str], schema: T.StructType
 ) -> DataFrame:
-    """The latest value of every group in the changelog under ``work_dir``.
+    """The latest value of every group: the newest snapshot plus newer changelog entries.
 
     ``schema`` is the totals' schema, used when nothing has been written yet.
+    Changelog folders older than the snapshot are pruned by their
+    ``_epoch`` partition value and never read.
     """
     keys, values = list(keys), list(values)
     changelog = f"{work_dir}/changelog"
     if not path_exists(spark, changelog):
         return spark.createDataFrame([], schema)
-    log_schema = T.StructType([*schema.fields, T.StructField("_epoch", T.LongType(), True)])
-    log = spark.read.schema(log_schema).parquet(changelog)
+    log = spark.read.schema(_log_schema(schema)).parquet(changelog)
+    snapshot_epoch = _latest_snapshot(spark, work_dir)
+    if snapshot_epoch is not None:
+        snapshot = spark.read.schema(_log_schema(schema)).parquet(f"{work_dir}/snapshots").filter(
+            F.col("_epoch") == F.lit(snapshot_epoch)
+        )
+        log = snapshot.unionByName(log.filter(F.col("_epoch") > F.lit(snapshot_epoch)))
     latest = [F.max_by(F.col(v), F.struct(F.col("_epoch"), F.col(v))).alias(v) for v in values]
-    return log.groupBy(*keys).agg(*latest).select(*[f.name for f in schema.fields if f.name != "_epoch"])
+    return log.groupBy(*keys).agg(*latest).select(*[f.name for f in schema.fields])
+
+
+def compact_running_totals(
+    spark: SparkSession, work_dir: str, keys: Iterable[str], values: Iterable[str], schema: T.StructType
+) -> int | None:
+    """Write the current totals as a snapshot so later reads skip older changelog entries.
+
+    Returns the micro-batch number the snapshot covers (``None`` when nothing
+    has been written). Safe to run while the stream is stopped; snapshots are
+    never rewritten, and the changelog itself is left in place.
+    """
+    changelog = f"{work_dir}/changelog"
+    if not path_exists(spark, changelog):
+        return None
+    last = spark.read.schema(_log_schema(schema)).parquet(changelog).select(F.max("_epoch")).first()[0]
+    if last is None or last == _latest_snapshot(spark, work_dir):
+        return last
+    totals = current_totals(spark, work_dir, keys, values, schema)
+    (
+        totals.withColumn("_epoch", F.lit(last).cast("bigint"))
+        .write.mode("append")
+        .partitionBy("_epoch")
+        .parquet(f"{work_dir}/snapshots")
+    )
+    return last
 
 
 def run_running_totals(

@@ -108,3 +108,27 @@ def test_incremental_gap_resumes_at_first_unapplied_batch(spark):
         assert ledger == [(1, 1), (2, 2), (3, 3)]
         expected = reports.department_season_gap(wide_sections(lines))
         assert sorted(map(tuple, current_report(spark, state).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_compaction_keeps_totals_and_later_changes(spark):
+    from seatwise.streaming.running import compact_running_totals
+
+    files = _extract_files()
+    keys, values = ["dept", "year", "season"], ["unused_seats"]
+    with tempfile.TemporaryDirectory(prefix="seatwise-stream-") as tmp:
+        source, work = os.path.join(tmp, "source"), os.path.join(tmp, "work")
+        os.makedirs(source)
+        schema = None
+        for stage in ([0, 1], [2, 3], [4]):
+            for k in stage:
+                pq.write_table(files[k], os.path.join(source, f"part-{k:03d}.parquet"))
+            lines = extract_stream(spark, source, max_files_per_trigger=1)
+            totals = reports.department_term_totals(wide_sections(lines))
+            schema = totals.schema
+            start_running_totals(totals, work).awaitTermination()
+            # Compact after the first two stages; the last stage lands after the snapshot.
+            if stage != [4]:
+                assert compact_running_totals(spark, work, keys, values, schema) is not None
+        got = current_totals(spark, work, keys, values, schema)
+        expected = reports.department_term_totals(wide_sections(_batch_lines(spark, files)))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
