@@ -13,24 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.operators.compare import season_difference, top_per_group, year_over_year_delta
-from seatwise.sources.saved import parse_saved_lines, stage_totals
+from seatwise.sources.saved import STAGE_KEY_SHAPES, parse_saved_lines, stage_totals
+
+
+def _saved_stage(saved_lines: DataFrame, stage: str) -> DataFrame:
+    return stage_totals(saved_lines, stage, STAGE_KEY_SHAPES[stage])
 
 
 def enrollment_change_from_saved(saved_lines: DataFrame) -> DataFrame:
     """``dept, year_from, year_to, delta`` from saved ``{year} {dept}`` totals."""
-    totals = stage_totals(saved_lines, "year_dept_enrollment", "year_dept")
+    totals = _saved_stage(saved_lines, "year_dept_enrollment")
     return year_over_year_delta(totals, ["dept"], "value")
 
 
 def utilization_change_from_saved(saved_lines: DataFrame) -> DataFrame:
     """``year_from, year_to, delta`` from saved ``{year}`` utilization totals."""
-    totals = stage_totals(saved_lines, "year_utilization", "year")
+    totals = _saved_stage(saved_lines, "year_utilization")
     return year_over_year_delta(totals, [], "value")
 
 
 def worst_building_from_saved(saved_lines: DataFrame) -> DataFrame:
     """``year, building, unused_seats`` from saved ``{year}_{building}`` totals: each year's top building."""
-    totals = stage_totals(saved_lines, "year_building_unused", "year_building").withColumnRenamed(
+    totals = _saved_stage(saved_lines, "year_building_unused").withColumnRenamed(
         "value", "unused_seats"
     )
     return top_per_group(totals, ["year"], "unused_seats", "building").select("year", "building", "unused_seats")
@@ -38,13 +42,13 @@ def worst_building_from_saved(saved_lines: DataFrame) -> DataFrame:
 
 def department_season_gap_from_saved(saved_lines: DataFrame) -> DataFrame:
     """``dept, year, delta`` from saved ``{dept}_{season} {year}`` totals; names may hold ``_``."""
-    totals = stage_totals(saved_lines, "dept_term_unused", "dept_term")
+    totals = _saved_stage(saved_lines, "dept_term_unused")
     return season_difference(totals, ["dept"], "value")
 
 
 def course_season_gap_from_saved(saved_lines: DataFrame) -> DataFrame:
     """``course, year, delta`` from saved ``{course}_{season} {year}`` totals; titles may hold ``_``."""
-    totals = stage_totals(saved_lines, "course_term_enrollment", "course_term")
+    totals = _saved_stage(saved_lines, "course_term_enrollment")
     return season_difference(totals, ["course"], "value")
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from seatwise.functions.fields import building_of, season_of, signed_int, year_of
 from seatwise.sources.layouts import (
-    LAYOUTS,
     LINES_SCHEMA,
     NARROW_LAYOUT,
     SECTION_FIELDS,
@@ -129,10 +128,3 @@ def line_rejects(lines: DataFrame, layout: T.StructType) -> DataFrame:
     """Lines of ``layout`` that feed no report, as given: ``batch_id, file_name, line_no, line``."""
     sections = parse_sections(lines, layout, keep_line=True)
     return sections.filter(unusable(sections)).select("batch_id", "file_name", "line_no", "line")
-
-
-def layout_named(name: str) -> T.StructType:
-    try:
-        return LAYOUTS[name]
-    except KeyError:
-        raise ValueError(f"unknown layout {name!r}; expected one of {sorted(LAYOUTS)}") from None
