@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatwise.plans import from_saved, quality, reports, text
-from seatwise.sources.extract import line_rejects, narrow_sections, read_lines, wide_sections
+from seatwise.sources.extract import department_lines, line_rejects, narrow_sections, read_lines, wide_sections
 from seatwise.sources.layouts import NARROW_LAYOUT, WIDE_LAYOUT
 from seatwise.sources.saved import read_saved_lines, saved_line_rejects
 
@@ -39,6 +39,10 @@ def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide_sections(wide_lines(spark, tables_dir))
 
 
+def _wide_department(spark: SparkSession, tables_dir: str, dept: str) -> DataFrame:
+    return wide_sections(department_lines(wide_lines(spark, tables_dir), dept))
+
+
 def _narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return narrow_sections(narrow_lines(spark, tables_dir))
 
@@ -86,7 +90,7 @@ def dept_enrollment_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def eng_enrollment_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ENG enrollment per calendar year: the first stage of the ENG change report."""
-    return reports.department_enrollment_by_year(_wide(spark, tables_dir), "ENG")
+    return reports.department_enrollment_by_year(_wide_department(spark, tables_dir, "ENG"), "ENG")
 
 
 def utilization_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +128,7 @@ def enrollment_by_course_term(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def eng_enrollment_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ENG enrollment change between consecutive years."""
-    return reports.department_enrollment_change(_wide(spark, tables_dir), "ENG")
+    return reports.department_enrollment_change(_wide_department(spark, tables_dir, "ENG"), "ENG")
 
 
 def seat_utilization_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,12 +166,12 @@ def course_season_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def eng_consecutive_year_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both ENG yearly totals of each consecutive-year pair, side by side."""
-    return reports.consecutive_year_pairs(_wide(spark, tables_dir), "ENG")
+    return reports.consecutive_year_pairs(_wide_department(spark, tables_dir, "ENG"), "ENG")
 
 
 def eng_year_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ENG yearly total in both two-year spans it belongs to."""
-    return reports.year_spans(_wide(spark, tables_dir), "ENG")
+    return reports.year_spans(_wide_department(spark, tables_dir, "ENG"), "ENG")
 
 
 def all_dept_enrollment_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +272,7 @@ def course_season_gap_from_saved(spark: SparkSession, tables_dir: str) -> DataFr
 
 def eng_year_totals_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ENG yearly totals as ``{year} ENG<TAB>total`` lines in key order."""
-    totals = reports.department_enrollment_by_year(_wide(spark, tables_dir), "ENG")
+    totals = reports.department_enrollment_by_year(_wide_department(spark, tables_dir, "ENG"), "ENG")
     return text.rendered(totals, "year_dept", "enrolled")
 
 

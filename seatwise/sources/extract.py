@@ -92,6 +92,18 @@ def parse_sections(
     )
 
 
+def department_lines(lines: DataFrame, dept: str) -> DataFrame:
+    """Wide-layout lines that can belong to department ``dept``, tested before parsing.
+
+    A line whose department field is exactly ``dept`` contains ``,dept,``:
+    the field sits between the third and fourth commas whenever the line is
+    long enough to carry an enrollment. The substring test is far cheaper
+    than splitting, so lines of other departments are never parsed. It only
+    narrows the input; the exact department match still follows.
+    """
+    return lines.filter(F.col("line").contains(f",{dept},"))
+
+
 def wide_sections(lines: DataFrame) -> DataFrame:
     """Section rows of a wide-layout lines DataFrame."""
     return parse_sections(lines, WIDE_LAYOUT)
