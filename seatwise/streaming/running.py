@@ -159,7 +159,9 @@ def run_running_totals(
     return current_totals(spark, work_dir, keys, values, schema)
 
 
-def start_quarantine(rejects: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_quarantine(
+    rejects: DataFrame, work_dir: str, available_now: bool = True, processing_time: str | None = None
+) -> StreamingQuery:
     """Append rejected lines to the Parquet file sink ``work_dir/quarantine``, exactly once."""
     writer = (
         rejects.writeStream.outputMode("append")
@@ -169,6 +171,8 @@ def start_quarantine(rejects: DataFrame, work_dir: str, available_now: bool = Tr
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
