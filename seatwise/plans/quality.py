@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.fields import signed_int, unsigned_int, utc_year
 from seatwise.operators.filters import UNKNOWN_BUILDINGS, UNKNOWN_LOCATIONS, UNKNOWN_SEMESTER
 from seatwise.plans.reports import department_term_totals
+from seatwise.plans.rules import course_gap_rows
 from seatwise.sources.extract import narrow_sections, parse_sections, wide_sections
 from seatwise.sources.layouts import NARROW_LAYOUT, WIDE_LAYOUT
 from seatwise.sources.saved import stage_totals
@@ -54,6 +55,27 @@ def late_loaded_lines(wide_lines: DataFrame, narrow_lines: DataFrame) -> DataFra
     return out
 
 
+def course_title_variants(narrow_sections_df: DataFrame) -> DataFrame:
+    """Course titles that differ only in letter case or surrounding spaces.
+
+    ``folded, course, lines, variants``: one row per exact title (under the
+    course season-gap rules) whose folded form (lower case, spaces trimmed)
+    is shared with at least one other exact title; ``lines`` counts its
+    section lines and ``variants`` the exact titles of that folded form. The
+    reports keep such titles apart, so this shows what exact matching splits.
+    Titles are counted first; the window then holds a handful of titles per
+    folded form.
+    """
+    titles = course_gap_rows(narrow_sections_df).groupBy("course").agg(F.count(F.lit(1)).alias("lines"))
+    folded = titles.withColumn("folded", F.lower(F.trim(F.col("course"))))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("folded")).cast("int")
+    return (
+        folded.withColumn("variants", variants)
+        .filter(F.col("variants") >= F.lit(2))
+        .select("folded", "course", "lines", "variants")
+    )
+
+
 def _flag(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
 

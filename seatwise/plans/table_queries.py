@@ -219,6 +219,11 @@ def course_enrollment_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.course_enrollment_change(_narrow(spark, tables_dir))
 
 
+def course_title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact course titles that differ only in letter case or surrounding spaces, with line counts."""
+    return quality.course_title_variants(_narrow(spark, tables_dir))
+
+
 def approx_distinct_courses_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct course titles per year."""
     return reports.distinct_courses_by_year(_narrow(spark, tables_dir))
