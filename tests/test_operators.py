@@ -19,6 +19,7 @@ def kept(df, col="enrolled_raw"):
     return sorted((r[col] for r in df.collect()), key=lambda v: (v is None, v))
 
 
+# Count texts made up for the test, valid and deliberately malformed.
 COUNTS = ["12", "007", "0", "00", "+7", "-3", "-0", " 5", "5 ", "12.0", "n/a", "", "2147483647", "2147483648",
           "-2147483648", "-2147483649", "٣", "1e3", None]
 

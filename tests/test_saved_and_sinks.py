@@ -21,6 +21,7 @@ def saved_df(spark, stage, lines):
 
 
 def test_saved_line_parsing_and_rejects(spark):
+    # Saved lines made up for the test, including deliberately broken ones.
     lines = ["2015 ENG\t10", "2015 ENG\t-3", "2016 ENG\t+4", "", "2017 ENG 12", "2018 ENG\t", "2019 ENG\t12a",
              "2020 ENG\t4294967294", "2021 ENG\t99999999999999999999", "\t7", "a\tb\t3"]
     df = saved_df(spark, "year_dept_enrollment", lines)
@@ -32,6 +33,7 @@ def test_saved_line_parsing_and_rejects(spark):
 
 
 def test_term_keys_split_at_last_underscore(spark):
+    # Made-up keys: names with underscores, a lower-case season, bad years.
     lines = ["A_B_Fall 2006\t5", "A_B_Spring 2006\t9", "A_B_spring 2006\t1", "AS_Fall 2006\t2", "ASL_Fall 2006\t3",
              "ASL_Spring 2006\t4", "NOYEAR_Fall\t1", "BAD_Fall 20x6\t1"]
     df = saved_df(spark, "dept_term_unused", lines)
