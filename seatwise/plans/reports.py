@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seatwise.operators.aggregates import (
     approx_distinct_by,
