@@ -18,15 +18,33 @@ def repeated_rows(wide_lines: DataFrame, narrow_lines: DataFrame) -> DataFrame:
     """``layout, file_name, line_no, line, copies`` for file lines present in two or more rows.
 
     Rows that differ only in load batch or load time are copies of one file
-    line; equal text at another line number is not. The count is a hash
-    aggregate with map-side combining, so even a line copied into a third of
-    all rows sends one partial count per task.
+    line; equal text at another line number is not.
+
+    Most lines are unique, and grouping on the full text would shuffle every
+    line. Instead a 64-bit hash of (file, line number, text) is counted
+    first, which shuffles eight bytes per row, and only rows whose hash
+    occurs twice are read again through a semi-join (adaptive execution
+    broadcasts the candidate hashes once it has measured them). The final
+    count groups the exact text, so a hash collision can only add a
+    candidate, never merge different lines or lose a copy. Both counts
+    combine map-side, so a line copied into a third of all rows still sends
+    one partial count per task.
     """
     lines = wide_lines.select(F.lit("wide").alias("layout"), "file_name", "line_no", "line").unionByName(
         narrow_lines.select(F.lit("narrow").alias("layout"), "file_name", "line_no", "line")
     )
+    fingerprint = F.xxhash64("file_name", "line_no", "line")
+    candidates = (
+        lines.select("layout", fingerprint.alias("_hash"))
+        .groupBy("layout", "_hash")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") >= F.lit(2))
+        .select("layout", "_hash")
+    )
     return (
-        lines.groupBy("layout", "file_name", "line_no", "line")
+        lines.withColumn("_hash", fingerprint)
+        .join(candidates, on=["layout", "_hash"], how="left_semi")
+        .groupBy("layout", "file_name", "line_no", "line")
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= F.lit(2))
     )

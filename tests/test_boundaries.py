@@ -64,3 +64,23 @@ def test_every_building_over_enrolled_keeps_the_least_negative(spark):
     narrow = ["x,Fall 2010,Knox 1,x,x,x,A,50,10", "x,Fall 2010,Hale 1,x,x,x,B,20,15", "x,Fall 2010,Ives 1,x,x,x,C,9,1"]
     sections = narrow_sections(fixtures.lines_df(spark, narrow))
     assert rows(reports.worst_utilized_building(sections)) == [(2010, "Hale", -5)]
+
+
+def test_repeated_rows_match_a_brute_force_count(spark):
+    from collections import Counter
+
+    from seatwise.plans import quality
+    from seatwise.sources.layouts import LINES_SCHEMA
+
+    loaded = fixtures.LOADED
+    wide = [(1, "a.csv", 1, loaded, "x"), (2, "a.csv", 1, loaded, "x"), (3, "a.csv", 1, loaded, "x"),
+            (1, "a.csv", 2, loaded, "x"),            # same text, other line: not a copy
+            (1, "a.csv", 3, loaded, ""), (2, "a.csv", 3, loaded, ""),
+            (1, "b.csv", 1, loaded, "y"), (1, "b.csv", 1, loaded, "y ")]
+    narrow = [(1, "a.csv", 1, loaded, "x"),          # same file line in the other layout: separate
+              (4, "c.csv", 7, loaded, "z"), (5, "c.csv", 7, loaded, "z")]
+    w = spark.createDataFrame(wide, LINES_SCHEMA)
+    n = spark.createDataFrame(narrow, LINES_SCHEMA)
+    counts = Counter([("wide", f, i, t) for _, f, i, _, t in wide] + [("narrow", f, i, t) for _, f, i, _, t in narrow])
+    expected = sorted((*k, c) for k, c in counts.items() if c >= 2)
+    assert rows(quality.repeated_rows(w, n)) == expected

@@ -50,6 +50,13 @@ def test_report_plan_shape(spark, name, scans):
     assert plan.count("partial_") >= 1
 
 
+def test_repeated_rows_shuffle_hashes_before_text(spark):
+    plan = final_plan(tq.repeated_extract_rows(spark, tables_dir("sf0.01")))
+    assert "xxhash64" in plan
+    # The candidate hashes are small here, so the semi-join is broadcast.
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
 def test_top_building_uses_a_group_limit(spark):
     plan = final_plan(tq.worst_utilized_building(spark, tables_dir("sf0.01")))
     assert "WindowGroupLimit" in plan
