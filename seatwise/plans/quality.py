@@ -94,10 +94,6 @@ def course_title_variants(narrow_sections_df: DataFrame) -> DataFrame:
     )
 
 
-def _flag(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
-
-
 def row_accounting(wide_lines: DataFrame, narrow_lines: DataFrame) -> DataFrame:
     """Lines read, kept and dropped by each report's row rules.
 
@@ -105,17 +101,32 @@ def row_accounting(wide_lines: DataFrame, narrow_lines: DataFrame) -> DataFrame:
     lines_dropped`` and the dropped lines split by the first rule they fail:
     ``no_year``, ``bad_enrolled``, ``bad_capacity`` and ``excluded`` (a
     department, semester or location the report leaves out). Each layout is
-    scanned once; every count is a conditional sum in one global aggregate.
+    scanned once: every line gets one reason code per report, and one
+    global aggregate counts the codes.
     """
-    return _accounting_wide(wide_sections(wide_lines)).unionByName(
-        _accounting_narrow(narrow_sections(narrow_lines))
+    return _accounting(wide_sections(wide_lines), "wide", _wide_rules()).unionByName(
+        _accounting(narrow_sections(narrow_lines), "narrow", _narrow_rules())
     )
 
 
 REASONS = ("no_year", "bad_enrolled", "bad_capacity", "excluded")
 
 
-def _accounting_rows(agg: DataFrame, layout: str, reports: dict[str, tuple]) -> DataFrame:
+def _reason_code(no_year: Column, bad_enrolled: Column, bad_capacity: Column, excluded: Column) -> Column:
+    # 0 when the line is kept, else the position (1-4) of the first rule it fails.
+    code = F.when(no_year, F.lit(1))
+    for k, cond in enumerate((bad_enrolled, bad_capacity, excluded), start=2):
+        code = code.when(F.coalesce(cond, F.lit(True)), F.lit(k))
+    return code.otherwise(F.lit(0))
+
+
+def _accounting(sections: DataFrame, layout: str, rules: dict[str, tuple[Column, ...]]) -> DataFrame:
+    codes = sections.select(*[_reason_code(*conds).alias(name) for name, conds in rules.items()])
+    sums = [F.count(F.lit(1)).alias("_read")]
+    for name in rules:
+        sums.append(F.count(F.when(F.col(name) != F.lit(0), F.lit(1))).alias(f"{name}__dropped"))
+        sums += [F.count(F.when(F.col(name) == F.lit(k), F.lit(1))).alias(f"{name}__{reason}")
+                 for k, reason in enumerate(REASONS, start=1)]
     # One aggregate row per layout, turned into one row per report by a
     # generator, so the extract is scanned once whatever the number of reports.
     per_report = F.array(*[
@@ -127,61 +138,35 @@ def _accounting_rows(agg: DataFrame, layout: str, reports: dict[str, tuple]) ->
             F.col(f"{name}__dropped").alias("lines_dropped"),
             *[F.col(f"{name}__{r}").alias(r) for r in REASONS],
         )
-        for name in reports
+        for name in rules
     ])
-    return agg.select(F.inline(per_report))
+    return codes.agg(*sums).select(F.inline(per_report))
 
 
-def _reason_sums(name: str, no_year: Column, bad_enrolled: Column, bad_capacity: Column, excluded: Column) -> list[Column]:
-    # Each dropped line is charged to the first rule it fails, in this order.
-    not_yet = F.lit(True)
-    sums = []
-    for reason, cond in (("no_year", no_year), ("bad_enrolled", bad_enrolled),
-                         ("bad_capacity", bad_capacity), ("excluded", excluded)):
-        sums.append(_flag(not_yet & F.coalesce(cond, F.lit(True))).alias(f"{name}__{reason}"))
-        not_yet = not_yet & ~F.coalesce(cond, F.lit(True))
-    any_fail = ~not_yet
-    sums.append(_flag(any_fail).alias(f"{name}__dropped"))
-    return sums
-
-
-def _accounting_wide(s: DataFrame) -> DataFrame:
+def _wide_rules() -> dict[str, tuple[Column, ...]]:
     no_year = F.col("year").isNull()
-    unsigned_enrolled = unsigned_int("enrolled_raw").isNull()
-    signed_enrolled = signed_int("enrolled_raw").isNull()
-    signed_capacity = signed_int("capacity_raw").isNull()
-    bad_building = F.lower(F.col("building")).isin(*UNKNOWN_BUILDINGS)
     unknown_semester = F.col("semester") == F.lit(UNKNOWN_SEMESTER)
-    reports = {
-        "eng_enrollment_change": (no_year, unsigned_enrolled, F.lit(False),
+    return {
+        "eng_enrollment_change": (no_year, unsigned_int("enrolled_raw").isNull(), F.lit(False),
                                   unknown_semester | (F.col("dept") != F.lit("ENG"))),
-        "dept_season_gap": (no_year, signed_enrolled, signed_capacity, bad_building),
+        "dept_season_gap": (no_year, signed_int("enrolled_raw").isNull(), signed_int("capacity_raw").isNull(),
+                            F.lower(F.col("building")).isin(*UNKNOWN_BUILDINGS)),
     }
-    sums = [F.count(F.lit(1)).alias("_read")]
-    for name, conds in reports.items():
-        sums += _reason_sums(name, *conds)
-    return _accounting_rows(s.agg(*sums), "wide", reports)
 
 
-def _accounting_narrow(s: DataFrame) -> DataFrame:
+def _narrow_rules() -> dict[str, tuple[Column, ...]]:
     no_year = F.col("year").isNull()
-    unsigned_enrolled = unsigned_int("enrolled_raw").isNull()
-    unsigned_capacity = unsigned_int("capacity_raw").isNull()
-    signed_enrolled = signed_int("enrolled_raw").isNull()
     unknown_semester = F.col("semester") == F.lit(UNKNOWN_SEMESTER)
-    reports = {
-        "seat_utilization_change": (no_year, unsigned_enrolled,
-                                    unsigned_capacity | (unsigned_int("capacity_raw") == F.lit(0)),
-                                    unknown_semester),
-        "worst_utilized_building": (no_year, unsigned_enrolled, unsigned_capacity,
+    capacity = unsigned_int("capacity_raw")
+    enrolled = signed_int("enrolled_raw")
+    return {
+        "seat_utilization_change": (no_year, unsigned_int("enrolled_raw").isNull(),
+                                    capacity.isNull() | (capacity == F.lit(0)), unknown_semester),
+        "worst_utilized_building": (no_year, unsigned_int("enrolled_raw").isNull(), capacity.isNull(),
                                     unknown_semester | F.col("location").isin(*UNKNOWN_LOCATIONS)),
-        "course_season_gap": (no_year, signed_enrolled | (signed_int("enrolled_raw") < F.lit(0)), F.lit(False),
+        "course_season_gap": (no_year, enrolled.isNull() | (enrolled < F.lit(0)), F.lit(False),
                               F.lower(F.col("building")).isin(*UNKNOWN_BUILDINGS)),
     }
-    sums = [F.count(F.lit(1)).alias("_read")]
-    for name, conds in reports.items():
-        sums += _reason_sums(name, *conds)
-    return _accounting_rows(s.agg(*sums), "narrow", reports)
 
 
 def replay_term_totals(saved_lines: DataFrame, sections: DataFrame) -> DataFrame:
