@@ -2,7 +2,6 @@
 
 from seatwise.functions.fields import (
     building_of,
-    field,
     fill_ratio,
     integer_divide,
     season_of,
@@ -17,7 +16,6 @@ from seatwise.functions.keys import report_key, report_key_parts
 
 __all__ = [
     "building_of",
-    "field",
     "fill_ratio",
     "integer_divide",
     "report_key",

@@ -28,15 +28,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def field(line: Column | str, index: int, sep: str = ",") -> Column:
-    """Zero-based field ``index`` of a plain split of ``line`` at ``sep``.
-
-    Quotes are not special and trailing empty fields are kept, so ``a,b,,``
-    has four fields. A field the line does not have is ``NULL``.
-    """
-    return F.get(F.split(_col(line), sep, -1), index)
-
-
 def unsigned_int(c: Column | str) -> Column:
     """ASCII digits within 0..2147483647 as INT, else ``NULL``."""
     c = _col(c)
