@@ -19,9 +19,9 @@ import fixtures
 from seatwise.plans import reports
 from seatwise.sources.extract import line_rejects, wide_sections
 from seatwise.sources.layouts import WIDE_LAYOUT
-from seatwise.streaming.incremental import apply_batches, current_report, read_ledger
+from seatwise.streaming.incremental import apply_batches, current_report, current_totals, read_ledger
+from seatwise.streaming.running import current_totals as running_totals
 from seatwise.streaming.running import (
-    current_totals,
     extract_stream,
     read_quarantine,
     start_quarantine,
@@ -70,7 +70,7 @@ def test_running_totals_resume_without_loss_or_double_count(spark):
             lines = extract_stream(spark, source, max_files_per_trigger=1)
             totals = reports.department_term_totals(wide_sections(lines))
             start_running_totals(totals, work).awaitTermination()
-        got = current_totals(spark, work, ["dept", "year", "season"], ["unused_seats"], totals.schema)
+        got = running_totals(spark, work, ["dept", "year", "season"], ["unused_seats"], totals.schema)
         expected = reports.department_term_totals(wide_sections(_batch_lines(spark, files)))
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
@@ -93,6 +93,8 @@ def test_quarantine_stream_appends_each_line_once(spark):
 def test_incremental_gap_resumes_at_first_unapplied_batch(spark):
     files = _extract_files()
     lines = _batch_lines(spark, files)
+    expected = sorted(map(tuple, reports.department_season_gap(wide_sections(lines)).collect()))
+    expected_terms = sorted(map(tuple, reports.department_term_totals(wide_sections(lines)).collect()))
     with tempfile.TemporaryDirectory(prefix="seatwise-incremental-") as tmp:
         state = os.path.join(tmp, "state")
         assert current_report(spark, state).count() == 0
@@ -106,8 +108,34 @@ def test_incremental_gap_resumes_at_first_unapplied_batch(spark):
         assert apply_batches(spark, lines, state) == 0
         ledger = sorted((r.seq, r.batch_id) for r in read_ledger(spark, state).collect())
         assert ledger == [(1, 1), (2, 2), (3, 3)]
-        expected = reports.department_season_gap(wide_sections(lines))
-        assert sorted(map(tuple, current_report(spark, state).collect())) == sorted(map(tuple, expected.collect()))
+        assert sorted(map(tuple, current_report(spark, state).collect())) == expected
+        assert sorted(map(tuple, current_totals(spark, state).collect())) == expected_terms
+
+
+def test_incremental_gap_recovers_from_snapshot_plus_deltas(spark):
+    files = _extract_files()
+    lines = _batch_lines(spark, files)
+    expected = sorted(map(tuple, reports.department_season_gap(wide_sections(lines)).collect()))
+    with tempfile.TemporaryDirectory(prefix="seatwise-incremental-") as tmp:
+        state = os.path.join(tmp, "state")
+        # A snapshot after batch 1, then batch 2 recorded only as a delta, as a
+        # run that died after batch 2 would leave it.
+        assert apply_batches(spark, lines, state, max_batches=1) == 1
+        assert apply_batches(spark, lines, state, max_batches=1, snapshot_every=8, snapshot_at_end=False) == 1
+        two = lines.filter("batch_id <= 2")
+        assert sorted(map(tuple, current_totals(spark, state).collect())) == sorted(
+            map(tuple, reports.department_term_totals(wide_sections(two)).collect()))
+        assert apply_batches(spark, lines, state, snapshot_every=8) == 1
+        ledger = sorted((r.seq, r.batch_id, r.totals is not None) for r in read_ledger(spark, state).collect())
+        assert ledger == [(1, 1, True), (2, 2, False), (3, 3, True)]
+        assert sorted(map(tuple, current_report(spark, state).collect())) == expected
+    with tempfile.TemporaryDirectory(prefix="seatwise-incremental-") as tmp:
+        state = os.path.join(tmp, "state")
+        # No snapshot until the end of a run: reports in between come from deltas.
+        assert apply_batches(spark, lines, state, snapshot_every=8) == 3
+        snapshots = [r.seq for r in read_ledger(spark, state).collect() if r.totals is not None]
+        assert snapshots == [3]
+        assert sorted(map(tuple, current_report(spark, state).collect())) == expected
 
 
 def test_compaction_keeps_totals_and_later_changes(spark):
@@ -129,6 +157,6 @@ def test_compaction_keeps_totals_and_later_changes(spark):
             # Compact after the first two stages; the last stage lands after the snapshot.
             if stage != [4]:
                 assert compact_running_totals(spark, work, keys, values, schema) is not None
-        got = current_totals(spark, work, keys, values, schema)
+        got = running_totals(spark, work, keys, values, schema)
         expected = reports.department_term_totals(wide_sections(_batch_lines(spark, files)))
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
