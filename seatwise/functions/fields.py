@@ -20,8 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNSIGNED_DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+# Anchored on the true end of the text: Java's "$" would also match before a
+# trailing line break, letting "12\r" through.
+UNSIGNED_DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -65,13 +65,13 @@ def report_key(shape: str) -> Column:
 # Anchored patterns for reading keys back. ``(?s)`` lets names hold any character.
 KEY_PATTERNS = {
     # year before the first space, the department after it
-    "year_dept": (r"(?s)^([0-9]+) (.*)$", ["year", "dept"]),
-    "year": (r"^([0-9]+)$", ["year"]),
+    "year_dept": (r"(?s)^([0-9]+) (.*)\z", ["year", "dept"]),
+    "year": (r"^([0-9]+)\z", ["year"]),
     # year before the first underscore, the building after it
-    "year_building": (r"(?s)^([0-9]+)_(.*)$", ["year", "building"]),
+    "year_building": (r"(?s)^([0-9]+)_(.*)\z", ["year", "building"]),
     # name before the last underscore; then season, one space, year
-    "dept_term": (r"(?s)^(.*)_([^_ ]+) ([0-9]+)$", ["dept", "season", "year"]),
-    "course_term": (r"(?s)^(.*)_([^_ ]+) ([0-9]+)$", ["course", "season", "year"]),
+    "dept_term": (r"(?s)^(.*)_([^_ ]+) ([0-9]+)\z", ["dept", "season", "year"]),
+    "course_term": (r"(?s)^(.*)_([^_ ]+) ([0-9]+)\z", ["course", "season", "year"]),
 }
 
 

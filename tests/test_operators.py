@@ -21,7 +21,7 @@ def kept(df, col="enrolled_raw"):
 
 # Count texts made up for the test, valid and deliberately malformed.
 COUNTS = ["12", "007", "0", "00", "+7", "-3", "-0", " 5", "5 ", "12.0", "n/a", "", "2147483647", "2147483648",
-          "-2147483648", "-2147483649", "٣", "1e3", None]
+          "-2147483648", "-2147483649", "٣", "1e3", "12\r", "12\n", "+", None]
 
 
 def count_rows(spark):

@@ -23,19 +23,19 @@ def saved_df(spark, stage, lines):
 def test_saved_line_parsing_and_rejects(spark):
     # Saved lines made up for the test, including deliberately broken ones.
     lines = ["2015 ENG\t10", "2015 ENG\t-3", "2016 ENG\t+4", "", "2017 ENG 12", "2018 ENG\t", "2019 ENG\t12a",
-             "2020 ENG\t4294967294", "2021 ENG\t99999999999999999999", "\t7", "a\tb\t3"]
+             "2020 ENG\t4294967294", "2021 ENG\t99999999999999999999", "\t7", "a\tb\t3", "2022 ENG\t5\r"]
     df = saved_df(spark, "year_dept_enrollment", lines)
     parsed = sorted((r.line_no, r.key, r.value) for r in parse_saved_lines(df).collect())
     assert parsed == [(1, "2015 ENG", 10), (2, "2015 ENG", -3), (3, "2016 ENG", 4), (8, "2020 ENG", 4294967294),
                       (10, "", 7)]
     rejected = sorted(r.line_no for r in saved_line_rejects(df).collect())
-    assert rejected == [4, 5, 6, 7, 9, 11]
+    assert rejected == [4, 5, 6, 7, 9, 11, 12]
 
 
 def test_term_keys_split_at_last_underscore(spark):
     # Made-up keys: names with underscores, a lower-case season, bad years.
     lines = ["A_B_Fall 2006\t5", "A_B_Spring 2006\t9", "A_B_spring 2006\t1", "AS_Fall 2006\t2", "ASL_Fall 2006\t3",
-             "ASL_Spring 2006\t4", "NOYEAR_Fall\t1", "BAD_Fall 20x6\t1"]
+             "ASL_Spring 2006\t4", "NOYEAR_Fall\t1", "BAD_Fall 20x6\t1", "CR_Fall 2006\r\t1"]
     df = saved_df(spark, "dept_term_unused", lines)
     totals = sorted(tuple(r) for r in stage_totals(df, "dept_term_unused", "dept_term").collect())
     assert totals == [("AS", "Fall", 2006, 2), ("ASL", "Fall", 2006, 3), ("ASL", "Spring", 2006, 4),
