@@ -87,6 +87,11 @@ def department_fill_ratio(sections: DataFrame) -> DataFrame:
     return fill_ratio_by(utilization_rows(sections), ["dept", "year"])
 
 
+def department_term_fill_ratio(sections: DataFrame) -> DataFrame:
+    """``dept, year, season, utilization``: the department fill ratio per season as written."""
+    return fill_ratio_by(utilization_rows(sections), ["dept", "year", "season"])
+
+
 def department_year_runs(sections: DataFrame) -> DataFrame:
     """``dept, first_year, last_year, years``: unbroken runs of years with enrollment rows."""
     return year_runs(enrollment_rows(sections, None).select("dept", "year"), ["dept"])

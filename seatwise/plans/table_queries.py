@@ -184,6 +184,11 @@ def dept_year_utilization_ratio(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.department_fill_ratio(_wide(spark, tables_dir))
 
 
+def dept_term_utilization_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seat fill ratio per department, year and season, utilization-report rules."""
+    return reports.department_term_fill_ratio(_wide(spark, tables_dir))
+
+
 def building_year_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unbroken runs of consecutive years with usable sections, per building."""
     return reports.building_year_runs(_narrow(spark, tables_dir))
