@@ -9,7 +9,7 @@ differences; :func:`allocate` picks the cheapest mix for each size band. Candida
 verified on the full sets.
 
 Documents with the same set are one node throughout. Nodes that share a segment are first
-compared with the one node that they share most segments with; further pairs are compared
+compared with a hub, the node that shares most segments with others; further pairs are compared
 only where they could still join two components, and only if a parity sketch of both sets
 allows the similarity. So large groups of near copies do not give all their pairs.
 """
@@ -193,33 +193,26 @@ def _index(n: int, threshold: Threshold):
 
 
 def _shared_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by entry and node, those whose entry has two nodes or more, with the entry's first node."""
-    entry = first = last = None
-    opened = False  # whether the current entry has shown its first node only
+    """Of rows sorted by entry and node, those whose entry has two nodes or more, each once."""
+    entry = node = None
+    alone = False  # whether the last row so far is the only one of its entry and still held back
     for batch in batches:
         entries, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        if not len(entries):
-            continue
         fresh = np.ones(len(entries), bool)
         fresh[1:] = (entries[1:] != entries[:-1]) | (nodes[1:] != nodes[:-1])
-        fresh[0] = (entries[0], nodes[0]) != (entry, last)
-        entries_, nodes_ = entries[fresh], nodes[fresh]
-        if len(entries_):
-            starts = np.ones(len(entries_), bool)
-            starts[1:] = entries_[1:] != entries_[:-1]
-            starts[0] = entries_[0] != entry
-            run = np.cumsum(starts) - 1
-            firsts = nodes_[starts]
-            pivot = np.where(run < 0, first if first is not None else 0, firsts[run] if len(firsts) else 0)
-            follows = ~starts
-            second = follows.copy()  # the first follower brings the entry's first node with it
-            second[1:] &= starts[:-1]
-            second[0] = follows[0] and opened
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([entries_[follows], entries_[second]])), pa.array(np.concatenate([nodes_[follows], pivot[second]])),
-                pa.array(np.concatenate([pivot[follows], pivot[second]]))], names=["entry", "node", "first"])
-            first, opened = pivot[-1], bool(starts[-1])
-        entry, last = entries[-1], nodes[-1]
+        if len(entries) and entry is not None:
+            fresh[0] = entries[0] != entry or nodes[0] != node
+        entries, nodes = entries[fresh], nodes[fresh]
+        if not len(entries):
+            continue
+        same = np.zeros(len(entries) + 1, bool)  # whether a row has the entry of the row before
+        same[1:-1] = entries[1:] == entries[:-1]
+        same[0] = entry is not None and entries[0] == entry
+        used = same[:-1] | same[1:]
+        if same[0] and alone:
+            yield pa.RecordBatch.from_arrays([pa.array([entry]), pa.array([node])], names=["entry", "node"])
+        yield pa.RecordBatch.from_arrays([pa.array(entries[used]), pa.array(nodes[used])], names=["entry", "node"])
+        entry, node, alone = entries[-1], nodes[-1], not used[-1]
 
 
 def _verify(percent: int):
@@ -237,7 +230,7 @@ def _verify(percent: int):
 def _cross_pairs(threshold: Threshold, best_only: bool):
     """Pairs of different components within each group of rows (same entry and blocks) whose sketches allow a link.
 
-    With ``best_only``, each node gets only its most similar partner in each other component.
+    With ``best_only``, each node gets only its most similar partner.
     """
     def pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         nodes, components, sizes, blocks = (rows.column(c).to_numpy() for c in ("node", "component", "size", "block"))
@@ -254,8 +247,7 @@ def _cross_pairs(threshold: Threshold, best_only: bool):
             near = apart <= total * (100 - threshold.percent) // (100 + threshold.percent)
             other, apart = other[near], apart[near]
             if best_only and len(other):
-                order = np.lexsort((nodes[other], apart))
-                other = other[order][np.unique(components[other[order]], return_index=True)[1]]
+                other = other[[np.lexsort((nodes[other], apart))[0]]]
             out_a.append(np.full(len(other), nodes[i]))
             out_b.append(nodes[other])
         return np.concatenate(out_a), np.concatenate(out_b)
@@ -318,7 +310,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
     nodes = staged(texts.mapInArrow(_nodes(n), "id bigint, size bigint, node bigint"), "join-nodes")
     entries = texts.select("id", "text").mapInArrow(_index(n, threshold), "entry bigint, node bigint")
     shared = staged(entries.repartition("entry").sortWithinPartitions("entry", "node")
-                    .mapInArrow(_shared_entries, "entry bigint, node bigint, first bigint"), "join-entries")
+                    .mapInArrow(_shared_entries, "entry bigint, node bigint"), "join-entries")
 
     one_each = nodes.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
     involved = staged(one_each.join(shared.select("node").distinct(), "node"), "join-involved")
@@ -344,17 +336,20 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
             sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
         return staged(both.select("a", "b", "x", "y").mapInArrow(_verify(percent), "a bigint, b bigint"), "join-links")
 
-    closest = shared.where("node <> first").groupBy("node", "first").count().groupBy("node").agg(
-        F.max(F.struct("count", "first")).alias("best")).select(F.col("best.first").alias("a"), F.col("node").alias("b"))
+    # The hub of a group of near copies, usually their original, shares most entries with the others.
+    per_entry = shared.groupBy("entry").agg(F.count("*").alias("n"))
+    hubs = shared.join(per_entry, "entry").groupBy("node").agg(F.sum("n").alias("score"))
+    scored = staged(shared.join(hubs, "node"), "join-entries")
+    hub = F.max(F.struct("score", "node"))
+    closest = scored.join(scored.groupBy("entry").agg(hub.alias("hub")), "entry").where("node <> hub.node").groupBy("node", F.col("hub.node").alias("hub")).count().groupBy(
+        "node").agg(F.max(F.struct("count", "hub")).alias("best")).select(F.col("best.hub").alias("a"), F.col("node").alias("b"))
     links = linked(staged(closest, "join-pairs"))
-    sketches = None
-    for best_only in (True, False):
+    sketches = staged(of_texts(involved, "sketch", parity_sketch), "join-sketches")
+    for best_only in (True, False):  # first merge what merges easily, then compare all that is left
         labels = connected_components(links)
         members = shared.select("entry", "node").join(labels, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component"))
         open_entries = members.groupBy("entry").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"), F.count("*").alias("n")).where(
             "lowest <> highest").select("entry", F.ceil(F.col("n") / _BLOCK_NODES).alias("blocks"))
-        if sketches is None:
-            sketches = staged(of_texts(involved, "sketch", parity_sketch), "join-sketches")
         block = F.pmod(F.xxhash64("node"), F.col("blocks"))
         rows = (
             members.join(open_entries, "entry").join(sketches, "node").join(involved.select("node", "size"), "node")
