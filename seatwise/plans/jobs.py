@@ -168,9 +168,9 @@ def run_saved_report(
 
 
 def run_load(spark: SparkSession, name: str, input_path: str, output_path: str, fmt: str = "parquet") -> None:
-    """Parse an extract into the canonical section table (Parquet, partitioned by year)."""
+    """Parse an extract into the canonical section table (Parquet)."""
     ensure_absent(spark, output_path)
-    write_table(_sections(spark, LOAD_JOBS[name], input_path, fmt), output_path, partition_by=("year",))
+    write_table(_sections(spark, LOAD_JOBS[name], input_path, fmt), output_path)
 
 
 def run_rejects(spark: SparkSession, name: str, input_path: str, output_path: str, fmt: str = "parquet") -> None:

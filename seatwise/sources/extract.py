@@ -36,12 +36,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read raw extract text files into the lines shape.
 
     ``file_name`` comes from the file metadata; text files carry no load
-    batch, time or line number, so those are ``NULL``.
+    batch or time, so those are ``NULL``. ``line_no`` is a position that grows
+    with the lines of a file, not their number: the start of the line's file
+    split in KiB, then the row within the reading task.
     """
+    split_start = F.shiftleft(F.shiftright("_metadata.file_block_start", 10), 33)
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     return spark.read.text(path).select(
         F.lit(None).cast("bigint").alias("batch_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
+        split_start.bitwiseOR(row).alias("line_no"),
         F.lit(None).cast("timestamp").alias("loaded_at"),
         F.col("value").alias("line"),
     )

@@ -87,13 +87,19 @@ def stage_totals(
     Keys that do not match ``shape`` are skipped. The result has the shape's
     dimension columns and ``value``. ``group_order`` orders the grouping
     columns, so a later join on the same keys can reuse the partitioning.
+
+    Values are summed by the raw key text first, so only the few distinct keys
+    are taken apart. Sums are exact beyond 64 bits; only the totals must fit.
     """
     rows = saved
     if stage is not None and "stage" in saved.columns:
         rows = rows.filter(F.col("stage") == F.lit(stage))
     if "key" not in rows.columns:
-        rows = rows.select(saved_key().alias("key"), saved_value().alias("value"))
-    rows = rows.filter(F.col("value").isNotNull())
+        # A generator's output is computed once, where a projected split would run again in every filter.
+        parts = rows.select(F.explode(F.array(_parts(F.col("line")))).alias("parts")).filter(F.size("parts") == 2)
+        rows = parts.select(F.get("parts", F.lit(0)).alias("key"), signed_long(F.get("parts", F.lit(1))).alias("value"))
+    exact = F.sum(F.col("value").cast("decimal(38,0)"))
+    rows = rows.filter(F.col("value").isNotNull()).groupBy("key").agg(exact.alias("value"))
     dims = report_key_parts("key", shape)
     present = F.lit(True)
     for column in dims.values():
@@ -102,5 +108,5 @@ def stage_totals(
         rows.filter(present)
         .select(*[c.alias(n) for n, c in dims.items()], "value")
         .groupBy(*(group_order or list(dims)))
-        .agg(F.sum("value").alias("value"))
+        .agg(F.sum("value").cast("bigint").alias("value"))
     )

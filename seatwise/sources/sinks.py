@@ -75,9 +75,6 @@ def write_report(df: DataFrame, path: str, shape: str, value: str, single_file:
     _write_text(sort_report(render_lines(df, shape, value)), path, single_file)
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_table(df: DataFrame, path: str) -> None:
     """Write a Parquet table (sections, quarantined lines, results); fails if ``path`` exists."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)

@@ -42,10 +42,11 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def extract_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the lines of an extract folder (or of one Parquet file) as files arrive.
 
-    Files are taken oldest first. ``max_files_per_trigger`` bounds each
+    Files are taken oldest first, whatever their modification time: back-filled
+    files often keep an old one, and by default Spark would skip them. ``max_files_per_trigger`` bounds each
     micro-batch; by default a trigger takes everything new.
     """
-    reader = spark.readStream.schema(LINES_SCHEMA).option("latestFirst", "false")
+    reader = spark.readStream.schema(LINES_SCHEMA).option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, path):
@@ -149,16 +150,6 @@ def compact_running_totals(
     return last
 
 
-def run_running_totals(
-    spark: SparkSession, totals: DataFrame, work_dir: str, keys: Iterable[str], values: Iterable[str]
-) -> DataFrame:
-    """Process every file that has arrived, then return the current totals."""
-    schema = T.StructType(list(totals.schema.fields))
-    query = start_running_totals(totals, work_dir, available_now=True)
-    query.awaitTermination()
-    return current_totals(spark, work_dir, keys, values, schema)
-
-
 def start_quarantine(
     rejects: DataFrame, work_dir: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
