@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatwise.operators.aggregates import (
     approx_distinct_by,
@@ -92,6 +93,15 @@ def department_term_fill_ratio(sections: DataFrame) -> DataFrame:
     return fill_ratio_by(utilization_rows(sections), ["dept", "year", "season"])
 
 
+def median_section_size(sections: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """``dept, year, sections, median_enrolled``: number of sections and their approximate median enrollment.
+
+    The median is the enrollment of one of the sections; its rank is off by at most ``1 / accuracy`` of them.
+    """
+    return enrollment_rows(sections, None).groupBy("dept", "year").agg(
+        F.count(F.lit(1)).alias("sections"), F.percentile_approx("enrolled", 0.5, accuracy).cast("int").alias("median_enrolled"))
+
+
 def department_year_runs(sections: DataFrame) -> DataFrame:
     """``dept, first_year, last_year, years``: unbroken runs of years with enrollment rows."""
     return year_runs(enrollment_rows(sections, None).select("dept", "year"), ["dept"])
@@ -151,6 +161,11 @@ def worst_utilized_building(
     return top_per_group(building_unused_seats(sections, mode, order_by), ["year"], "unused_seats", "building")
 
 
+def building_term_unused_seats(sections: DataFrame) -> DataFrame:
+    """``year, building, season, unused_seats``: the yearly totals per building split by season as written."""
+    return total_by(building_rows(sections), ["year", "building", "season"], "unused_seats")
+
+
 def building_year_runs(sections: DataFrame) -> DataFrame:
     """``building, first_year, last_year, years``: unbroken runs of years with usable sections.
 
@@ -214,3 +229,8 @@ def course_enrollment_change(sections: DataFrame) -> DataFrame:
 def distinct_courses_by_year(sections: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``year, courses``: estimated number of distinct course titles per year (HyperLogLog++)."""
     return approx_distinct_by(course_gap_rows(sections), ["year"], "course", "courses", rsd)
+
+
+def course_fill_ratio_change(sections: DataFrame) -> DataFrame:
+    """``course, year_from, year_to, delta``: change of a course's seat fill ratio between consecutive years, utilization rules."""
+    return year_over_year_delta(fill_ratio_by(utilization_rows(sections), ["course", "year"]), ["course"], "utilization")

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatwise.plans import from_saved, quality, reports, text
+from seatwise.plans import from_saved, quality, reports
+from seatwise.sources.sinks import report_lines
 from seatwise.sources.extract import department_lines, line_rejects, narrow_sections, read_lines, wide_sections
 from seatwise.sources.layouts import NARROW_LAYOUT, WIDE_LAYOUT
 from seatwise.sources.saved import read_saved_lines, saved_line_rejects
@@ -224,6 +225,21 @@ def course_enrollment_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.course_enrollment_change(_narrow(spark, tables_dir))
 
 
+def building_term_unused(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unused seats per building, year and season (as written), worst-building rules."""
+    return reports.building_term_unused_seats(_narrow(spark, tables_dir))
+
+
+def course_fill_ratio_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each course's seat fill ratio between consecutive years, utilization-report rules."""
+    return reports.course_fill_ratio_change(_narrow(spark, tables_dir))
+
+
+def median_section_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of sections and approximate median enrollment per department and year."""
+    return reports.median_section_size(_wide(spark, tables_dir))
+
+
 def course_title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact course titles that differ only in letter case or surrounding spaces, with line counts."""
     return quality.course_title_variants(_narrow(spark, tables_dir))
@@ -283,51 +299,51 @@ def course_season_gap_from_saved(spark: SparkSession, tables_dir: str) -> DataFr
 def eng_year_totals_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ENG yearly totals as ``{year} ENG<TAB>total`` lines in key order."""
     totals = reports.department_enrollment_by_year(_wide_department(spark, tables_dir, "ENG"), "ENG")
-    return text.rendered(totals, "year_dept", "enrolled")
+    return report_lines(totals, "year_dept", "enrolled")
 
 
 def dept_term_totals_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department season totals as ``{dept}_{season} {year}<TAB>seats`` lines."""
-    return text.rendered(reports.department_term_totals(_wide(spark, tables_dir)), "dept_term", "unused_seats")
+    return report_lines(reports.department_term_totals(_wide(spark, tables_dir)), "dept_term", "unused_seats")
 
 
 def course_term_totals_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Course season totals as ``{course}_{season} {year}<TAB>total`` lines."""
-    return text.rendered(reports.course_term_totals(_narrow(spark, tables_dir)), "course_term", "enrolled")
+    return report_lines(reports.course_term_totals(_narrow(spark, tables_dir)), "course_term", "enrolled")
 
 
 def year_utilization_totals_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly summed utilization as ``{year}<TAB>total`` lines."""
-    return text.rendered(reports.seat_utilization_by_year(_narrow(spark, tables_dir)), "year", "utilization")
+    return report_lines(reports.seat_utilization_by_year(_narrow(spark, tables_dir)), "year", "utilization")
 
 
 def building_year_totals_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-building yearly unused seats as ``{year}_{building}<TAB>seats`` lines."""
     totals = reports.building_unused_seats(_narrow(spark, tables_dir), "sum")
-    return text.rendered(totals, "year_building", "unused_seats")
+    return report_lines(totals, "year_building", "unused_seats")
 
 
 def eng_change_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ENG change report as ``{y}-{y+1} ENG<TAB>delta`` lines."""
-    return text.rendered(eng_enrollment_change(spark, tables_dir), "span_dept", "delta")
+    return report_lines(eng_enrollment_change(spark, tables_dir), "span_dept", "delta")
 
 
 def utilization_change_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The utilization change report as ``{y}-{y+1}<TAB>delta`` lines."""
-    return text.rendered(seat_utilization_change(spark, tables_dir), "span", "delta")
+    return report_lines(seat_utilization_change(spark, tables_dir), "span", "delta")
 
 
 def worst_building_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The worst-building report as ``{year}_{building}<TAB>seats`` lines."""
-    return text.rendered(worst_utilized_building(spark, tables_dir), "year_building", "unused_seats")
+    return report_lines(worst_utilized_building(spark, tables_dir), "year_building", "unused_seats")
 
 
 def dept_season_gap_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The department season-gap report as ``{dept}_{year}_Spring-Fall<TAB>delta`` lines."""
-    return text.rendered(dept_season_gap(spark, tables_dir), "dept_gap", "delta")
+    return report_lines(dept_season_gap(spark, tables_dir), "dept_gap", "delta")
 
 
 def course_season_gap_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The course season-gap report as ``{course}_{year}_Spring-Fall<TAB>delta`` lines."""
-    return text.rendered(course_season_gap(spark, tables_dir), "course_gap", "delta")
+    return report_lines(course_season_gap(spark, tables_dir), "course_gap", "delta")
 

@@ -115,3 +115,14 @@ def test_row_accounting_matches_each_reports_rows(spark):
         assert row.lines_read == (wide if row.layout == "wide" else narrow).count()
         assert row.lines_kept + row.lines_dropped == row.lines_read
         assert row.no_year + row.bad_enrolled + row.bad_capacity + row.excluded == row.lines_dropped
+
+
+def test_building_terms_course_ratios_and_median_sizes(spark):
+    narrow = narrow_sections(fixtures.lines_df(spark, [
+        "x,Fall 2010,Knox 1,x,x,x,Art,5,10", "x,fall 2010,Knox 2,x,x,x,Art,10,10", "x,Fall 2010,Knox 1,x,x,x,Art,12,10",
+        "x,Spring 2011,Arr Arr,x,x,x,Art,1,4", "x,Spring 2013,Knox,x,x,x,Art,1,4", "x,Fall 2011,,x,x,x,art,3,00"]))
+    assert sorted(map(tuple, reports.building_term_unused_seats(narrow).collect())) == [
+        (2010, "Knox", "Fall", 3), (2010, "Knox", "fall", 0), (2011, "", "Fall", -3), (2013, "Knox", "Spring", 3)]
+    assert [tuple(r) for r in reports.course_fill_ratio_change(narrow).collect()] == [("Art", 2010, 2011, 25.0 - 90.0)]
+    wide = wide_sections(fixtures.lines_df(spark, [f"x,x,x,Fall 2010,ENG,a,x,x,x,{n},TBA" for n in (1, 2, 3, 40, 50)] + ["x,x,x,Fall 2010,eng,a,x,x,x,+7,9"]))
+    assert [tuple(r) for r in reports.median_section_size(wide).collect()] == [("ENG", 2010, 5, 3)]
