@@ -9,7 +9,7 @@ lists the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.operators.compare import season_difference, top_per_group, year_over_year_delta
@@ -57,3 +57,44 @@ def saved_rows(saved_lines: DataFrame) -> DataFrame:
     return parse_saved_lines(saved_lines).select(
         "run_id", "stage", "out_file", "line_no", "key", F.col("value").cast("bigint").alias("value")
     )
+
+
+def saved_run_changes(saved_lines: DataFrame) -> DataFrame:
+    """What changed in each stage's saved totals from one run to the stage's next run.
+
+    ``stage, run_id, key, previous_run_id, previous_total, current_total`` for
+    every key whose total appeared, vanished or took another value; an absent
+    total is ``NULL``, which differs from 0. A stage's first run is compared
+    with nothing, so all its keys appear. Applying the changes in run order
+    rebuilds the totals of every run.
+
+    Each total is sent to its own run as the current value and to the next run
+    as the previous one, and one aggregate pairs them. The window only orders
+    the runs of a stage, one row per run.
+    """
+    totals = (
+        parse_saved_lines(saved_lines)
+        .groupBy("stage", "run_id", "key")
+        .agg(F.sum(F.col("value").cast("decimal(38,0)")).cast("bigint").alias("total"))
+    )
+    in_order = Window.partitionBy("stage").orderBy("run_id")
+    runs = totals.select("stage", "run_id").distinct().select(
+        "stage", "run_id", F.lag("run_id").over(in_order).alias("before"), F.lead("run_id").over(in_order).alias("after")
+    )
+    none = F.lit(None).cast("bigint")
+    as_current = F.struct(
+        F.col("run_id").alias("run_id"), F.col("before").alias("previous_run_id"),
+        none.alias("previous_total"), F.col("total").alias("current_total"),
+    )
+    as_previous = F.struct(
+        F.col("after").alias("run_id"), F.col("run_id").alias("previous_run_id"),
+        F.col("total").alias("previous_total"), none.alias("current_total"),
+    )
+    return (
+        totals.join(runs, ["stage", "run_id"])
+        .select("stage", "key", F.inline(F.array(as_current, as_previous)))
+        .filter(F.col("run_id").isNotNull())
+        .groupBy("stage", "run_id", "key", "previous_run_id")
+        .agg(F.max("previous_total").alias("previous_total"), F.max("current_total").alias("current_total"))
+        .filter(~F.col("previous_total").eqNullSafe(F.col("current_total")))
+    )

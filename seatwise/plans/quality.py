@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from seatwise.functions.fields import signed_int, unsigned_int, utc_year
 from seatwise.operators.filters import UNKNOWN_BUILDINGS, UNKNOWN_LOCATIONS, UNKNOWN_SEMESTER
 from seatwise.plans.reports import department_term_totals
-from seatwise.plans.rules import course_gap_rows
+from seatwise.plans.rules import building_rows, course_gap_rows
 from seatwise.sources.extract import narrow_sections, parse_sections, wide_sections
-from seatwise.sources.layouts import NARROW_LAYOUT, WIDE_LAYOUT
+from seatwise.sources.layouts import LINES_SCHEMA, NARROW_LAYOUT, WIDE_LAYOUT
 from seatwise.sources.saved import stage_totals
 
 
@@ -50,6 +50,61 @@ def repeated_rows(wide_lines: DataFrame, narrow_lines: DataFrame) -> DataFrame:
     )
 
 
+def current_lines(lines: DataFrame) -> DataFrame:
+    """The newest delivery of every file in ``lines``, each line number once, in the shape of ``lines``.
+
+    A delivery is all rows of a file with one load time and batch; the newest
+    has the latest load time, then the largest batch, and replaces older ones
+    whole. If a line number repeats within it with different text, the text
+    last in byte order stays. The result is valid input for every report, in
+    which a file that was loaded again no longer counts twice.
+
+    Only one row per file is computed first; adaptive execution broadcasts
+    those rows where they are few, so older deliveries drop out before the
+    lines are shuffled.
+    """
+    newest = lines.groupBy("file_name").agg(F.max(F.struct("loaded_at", "batch_id")).alias("_newest"))
+    newest = newest.select(F.col("file_name").alias("_file"), "_newest.*").toDF("_file", "_loaded", "_batch")
+    is_newest = (
+        F.col("file_name").eqNullSafe(F.col("_file"))
+        & F.col("loaded_at").eqNullSafe(F.col("_loaded"))
+        & F.col("batch_id").eqNullSafe(F.col("_batch"))
+    )
+    return (
+        lines.join(newest, is_newest, "left_semi")
+        .groupBy("batch_id", "file_name", "line_no", "loaded_at")
+        .agg(F.max("line").alias("line"))
+        .select(*LINES_SCHEMA.fieldNames())
+    )
+
+
+def layout_comparison(wide_sections_df: DataFrame, narrow_sections_df: DataFrame) -> DataFrame:
+    """Sections, enrollment and capacity of both extracts side by side, per year, season and building.
+
+    Both extracts are read under the worst-building report's row rules. A
+    side without rows counts as 0; ``matches`` is true when all three pairs
+    are equal. Each side fills its own columns and one aggregate brings them
+    together, so no join is needed.
+    """
+    keys = ["year", "season", "building"]
+    measures = {"sections": F.lit(1), "enrolled": F.col("enrolled"), "capacity": F.col("capacity")}
+    sides = {"wide": wide_sections_df, "narrow": narrow_sections_df}
+    names = [f"{side}_{m}" for m in measures for side in sides]
+    parts = [
+        building_rows(sections).select(
+            *keys,
+            *[(value if side == own else F.lit(0)).cast("bigint").alias(f"{side}_{m}")
+              for m, value in measures.items() for side in sides],
+        )
+        for own, sections in sides.items()
+    ]
+    totals = parts[0].unionByName(parts[1]).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
+    matches = F.lit(True)
+    for m in measures:
+        matches = matches & (F.col(f"wide_{m}") == F.col(f"narrow_{m}"))
+    return totals.withColumn("matches", matches)
+
+
 def late_loaded_lines(wide_lines: DataFrame, narrow_lines: DataFrame) -> DataFrame:
     """How many lines of each semester year were loaded in a later calendar year.
 

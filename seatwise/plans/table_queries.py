@@ -11,10 +11,12 @@ example one parsed from raw text files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seatwise.plans import from_saved, quality, reports
-from seatwise.sources.sinks import report_lines
-from seatwise.sources.extract import department_lines, line_rejects, narrow_sections, read_lines, wide_sections
+from seatwise.plans import from_saved, occupancy, quality, reports
+from seatwise.session import fresh_folder
+from seatwise.sources.sinks import report_lines, write_table
+from seatwise.sources.extract import department_lines, line_rejects, narrow_sections, parse_sections, read_lines, wide_sections
 from seatwise.sources.layouts import NARROW_LAYOUT, WIDE_LAYOUT
 from seatwise.sources.saved import read_saved_lines, saved_line_rejects
 
@@ -76,6 +78,27 @@ def repeated_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_rows(wide_lines(spark, tables_dir), narrow_lines(spark, tables_dir))
 
 
+def write_current_lines(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
+    """Write both extracts' current lines under ``output_dir``, as tables that every report here can read."""
+    for name, lines in (("wide_lines", wide_lines), ("narrow_lines", narrow_lines)):
+        write_table(quality.current_lines(lines(spark, tables_dir)), table_path(output_dir, name))
+
+
+def current_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's newest delivery with every line once, for both layouts, written as report input and read back."""
+    current = fresh_folder(spark, "current_extract_lines")
+    write_current_lines(spark, tables_dir, current)
+    columns = ["layout", "file_name", "line_no", "batch_id", "loaded_at", "line"]
+    wide = wide_lines(spark, current).withColumn("layout", F.lit("wide"))
+    narrow = narrow_lines(spark, current).withColumn("layout", F.lit("narrow"))
+    return wide.select(*columns).unionByName(narrow.select(*columns))
+
+
+def extract_layout_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections, enrollment and capacity of the wide and the narrow extract per year, season and building."""
+    return quality.layout_comparison(_wide(spark, tables_dir), _narrow(spark, tables_dir))
+
+
 def report_row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per report: extract lines read, kept and dropped, and why they were dropped."""
     return quality.row_accounting(wide_lines(spark, tables_dir), narrow_lines(spark, tables_dir))
@@ -230,6 +253,12 @@ def building_term_unused(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.building_term_unused_seats(_narrow(spark, tables_dir))
 
 
+def building_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most students in each building at one moment of the teaching week, per year and season."""
+    lines = narrow_lines(spark, tables_dir)
+    return occupancy.peak_occupancy(parse_sections(lines, NARROW_LAYOUT, more_fields=("days", "times")))
+
+
 def course_fill_ratio_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each course's seat fill ratio between consecutive years, utilization-report rules."""
     return reports.course_fill_ratio_change(_narrow(spark, tables_dir))
@@ -268,6 +297,11 @@ def saved_totals_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved_line_rejects(stage_lines(spark, tables_dir))
 
 
+def saved_run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved totals that appeared, vanished or changed from one run of a stage to its next."""
+    return from_saved.saved_run_changes(stage_lines(spark, tables_dir))
+
+
 def eng_change_from_saved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrollment change per department from saved yearly totals."""
     return from_saved.enrollment_change_from_saved(stage_lines(spark, tables_dir))

@@ -61,7 +61,11 @@ def _split_once(lines: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def parse_sections(
-    lines: DataFrame, layout: T.StructType, keep_line: bool = False, carry: tuple[str, ...] = ()
+    lines: DataFrame,
+    layout: T.StructType,
+    keep_line: bool = False,
+    carry: tuple[str, ...] = (),
+    more_fields: tuple[str, ...] = (),
 ) -> DataFrame:
     """Parse a lines DataFrame in ``layout`` into the canonical section table.
 
@@ -69,7 +73,8 @@ def parse_sections(
     empty fields are kept) and the layout's positions are picked from that
     array. A field beyond the end of the line is ``NULL``; so are the season,
     year and building derived from a ``NULL`` field. ``keep_line`` also keeps
-    the raw ``line`` column; ``carry`` names further input columns to keep.
+    the raw ``line`` column; ``carry`` names further input columns to keep and
+    ``more_fields`` further layout fields, such as ``days``, to add as text.
     """
     positions = field_positions(layout)
 
@@ -84,7 +89,8 @@ def parse_sections(
     ]
     extra = (["line"] if keep_line else []) + list(carry)
     parsed = _split_once(lines.select(*lineage, "line", *carry), [*LINEAGE, *extra]).select(
-        *LINEAGE, *extra, *[raw(n).alias(n) for n in SECTION_FIELDS]
+        *LINEAGE, *extra, *[raw(n).alias(n) for n in SECTION_FIELDS],
+        *[F.get(F.col("_fields"), layout.fieldNames().index(n)).alias(n) for n in more_fields],
     )
     return parsed.select(
         *LINEAGE,
@@ -93,6 +99,7 @@ def parse_sections(
         year_of("semester").alias("year"),
         building_of("location").alias("building"),
         *extra,
+        *more_fields,
     )
 
 
