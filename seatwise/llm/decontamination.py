@@ -1,12 +1,12 @@
 """Finding benchmark passages in documents by SimHash windows.
 
-Texts and benchmark items become sequences of word n-grams. A SimHash fingerprint has one
-bit per dimension: the sign of the sum of +-1 over the n-grams of a window, so that windows with
-mostly equal n-grams have fingerprints with few different bits. Documents are cut into windows that
+A SimHash fingerprint has one bit per dimension: the sign of the sum of +-1 over the words of a
+window, so that windows with mostly equal words have fingerprints with few different bits. Single
+words serve here because one edit changes one of them, but ``n`` of the n-grams. Documents are cut into windows that
 are nearly as long as an item, starting every few words; items are fingerprinted at each of the
 offsets that such a grid can have, so one grid window lies at the same place as one item window
 wherever the passage starts. Fingerprints within ``RADIUS`` bits are found by their four 16-bit blocks:
-one of them differs in at most a quarter of the bits. Candidates are then compared exactly, as multisets of
+one of them differs in at most a quarter of the bits. Candidates are then compared exactly, as multisets of word
 n-grams of the whole item and of an equally long stretch of the document.
 """
 
@@ -26,23 +26,24 @@ from seatwise.llm.word_hashes import ngram_hashes, text_slices, word_hashes
 RADIUS = 7
 _BLOCKS = 4
 _ITEMS_PER_PASS = 5000
+_SHIFT = 3
 _SIGNS = (np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8) * 2 - 1).reshape(-1).view(np.uint64)
 _NEAR = np.array([0] + [1 << i for i in range(16)], dtype=np.uint16)
 
 
-def _signs(grams: np.ndarray) -> np.ndarray:
-    """+1 or -1 in 64 dimensions for each n-gram."""
-    return _SIGNS[grams.view(np.uint8)].view(np.int8).reshape(-1, 64)
+def _signs(words: np.ndarray) -> np.ndarray:
+    """+1 or -1 in 64 dimensions for each word."""
+    return _SIGNS[words.view(np.uint8)].view(np.int8).reshape(-1, 64)
 
 
 def _fingerprints(sums: np.ndarray) -> np.ndarray:
     return np.packbits((sums > 0).reshape(-1)).view(np.uint64)
 
 
-def window_plan(grams: int) -> tuple[int, int]:
-    """Window length and grid step for an item of so many n-grams: the window covers at least 3/4 of it, or half of a tiny one."""
-    step = 4 if grams >= 16 else 2 if grams >= 3 else 1
-    return max((grams - step + 1) // step * step, step), step
+def window_plan(words: int) -> tuple[int, int]:
+    """Window length and grid step for an item of so many words: the window covers at least 3/4 of it, or half of a tiny one."""
+    step = 4 if words >= 16 else 2 if words >= 3 else 1
+    return max((words - step + 1) // step * step, step), step
 
 
 class ItemIndex:
@@ -60,9 +61,9 @@ class ItemIndex:
             grams, _ = ngram_hashes(words, bounds, n)
             number = len(self.items)
             self.items.append((item_id, grams, Counter(grams.tolist())))
-            length, step = window_plan(len(grams))
-            signs = _signs(grams).astype(np.int32)
-            for offset in range(len(grams) - length + 1):
+            length, step = window_plan(len(words))
+            signs = _signs(words).astype(np.int32)
+            for offset in range(len(words) - length + 1):
                 by_plan.setdefault((step, length), []).append((number, offset, signs[offset:offset + length].sum(axis=0)))
         self.sum_type = np.int8 if max((length for _, length in by_plan), default=0) < 127 else np.int32
         self.classes = []
@@ -73,13 +74,13 @@ class ItemIndex:
                 near[block][(values[:, None] ^ _NEAR).reshape(-1)] = True
             self.classes.append((step, length, prints, near, np.array([(e[0], e[1]) for e in entries])))
 
-    def candidates(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """``(places, items)``: where in ``grams`` an item may start."""
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``(places, items)``: where in ``words`` an item may start."""
         step = 0
         for wanted, length, prints, near, entries in self.classes:
             if wanted != step:  # sums over one grid cell each; windows are runs of cells
                 step, covered = wanted, 1
-                cells = _signs(grams[:len(grams) // step * step]).reshape(-1, step, 64).sum(axis=1, dtype=self.sum_type)
+                cells = _signs(words[:len(words) // step * step]).reshape(-1, step, 64).sum(axis=1, dtype=self.sum_type)
                 sums = cells.copy()
             while covered * step < length and len(sums):
                 sums = sums[:-1]
@@ -97,11 +98,27 @@ class ItemIndex:
                 if len(place):
                     yield part[place] * step - entries[entry, 1], entries[entry, 0]
 
-    def similarity(self, number: int, grams: np.ndarray) -> float:
-        """Weighted Jaccard similarity of an item and a stretch of n-grams."""
-        item, other = self.items[number][2], Counter(grams.tolist())
-        shared = sum((item & other).values())
-        return shared / (item.total() + other.total() - shared)
+    def best_stretch(self, number: int, grams: np.ndarray, place: int, low: int, high: int, threshold: float) -> tuple[float, int, int] | None:
+        """``(similarity, begin, end)`` of the stretch of ``grams`` most like an item, among those that start within ``_SHIFT`` of ``place``.
+
+        The similarity is weighted Jaccard, and None below ``threshold``. Stretches end at the text's bounds ``low`` and ``high``.
+        """
+        item = self.items[number][2]
+        size, first = item.total(), max(place - _SHIFT, low)
+        near = grams[first:max(min(place + size + _SHIFT, high), first)].tolist()
+        if sum(g in item for g in near) < threshold * size:
+            return None
+        best = None
+        for start in range(place - _SHIFT, place + _SHIFT + 1):
+            begin, end = max(start, low), min(start + size, high)
+            if end <= begin:
+                continue
+            other = Counter(near[begin - first:end - first])
+            shared = sum((item & other).values())
+            score = shared / (size + other.total() - shared)
+            if score >= threshold and (best is None or score > best[0]):
+                best = score, begin, end
+        return best
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, n: int = 5, id_col: str = "doc_id",
@@ -110,7 +127,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
     Returns ``id_col, item_col, similarity, first_word, n_words``, one row per row of ``docs`` and item, for the best place
     (the first of equals). Similarity is that of the multisets of ``n``-word shingles. Lightly edited passages are found as far
-    as their fingerprints stay within the radius; unedited ones always. Null and empty texts match nothing, nor do items of
+    as their fingerprints stay within the radius, which nearly all do; unedited ones always. Null and empty texts match nothing, nor do items of
     fewer than ``n`` words. The benchmark is fetched in passes of ``_ITEMS_PER_PASS`` items, each over all documents.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -146,24 +163,21 @@ def _searcher(index: ItemIndex, threshold: float):
                 word_bounds = word_bounds.astype(np.int64)
                 grams, _ = ngram_hashes(words, np.array([0, len(words)]), n)
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                for places, numbers in index.candidates(grams):
+                for places, numbers in index.candidates(words):
                     for place, number in set(zip(places.tolist(), numbers.tolist())):
                         size = len(index.items[number][1])
                         middle = min(max(place + size // 2, 0), len(words) - 1)
                         text = int(np.searchsorted(word_bounds, middle, side="right")) - 1
-                        begin, end = max(place, word_bounds[text]), min(place + size, word_bounds[text + 1] - n + 1)
-                        if end <= begin:
-                            continue
-                        score = index.similarity(number, grams[begin:end])
+                        found = index.best_stretch(number, grams, place, int(word_bounds[text]), int(word_bounds[text + 1]) - n + 1, threshold)
                         held = best.get((text, number))
-                        if score >= threshold and (held is None or (-score, begin) < (-held[0], held[1])):
-                            best[text, number] = (score, int(begin), int(end - begin))
-                for (text, number), (score, begin, size) in sorted(best.items()):
+                        if found and (held is None or (-found[0], found[1]) < (-held[0], held[1])):
+                            best[text, number] = found
+                for (text, number), (score, begin, end) in sorted(best.items()):
                     rows["id"].append(batch.column(0)[first + text].as_py())
                     rows["item"].append(index.items[number][0])
                     rows["similarity"].append(score)
                     rows["first_word"].append(begin - int(word_bounds[text]))
-                    rows["n_words"].append(size + n - 1)
+                    rows["n_words"].append(end - begin + n - 1)
             if rows["id"]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows["id"], batch.schema.field(0).type), pa.array(rows["item"]), pa.array(rows["similarity"], pa.float64()),

@@ -188,6 +188,25 @@ def test_benchmark_items_are_found_wherever_they_start(spark):
     assert sorted(r.doc_id for r in without_benchmarks(docs, bench).collect()) == sorted(r[0] for r in rows if r[0] >= 100)
 
 
+def test_edited_benchmark_items_are_found(spark):
+    rng = random.Random(4)
+    items = [(i, " ".join(rng.choice(WORDS) + str(rng.randrange(9)) for _ in range(rng.randint(15, 90)))) for i in range(30)]
+    rows, expected = [], set()
+    for i in range(300):
+        item, text = items[i % 30]
+        words = text.split(" ")
+        place = rng.choice([0, 1, len(words) - 1, len(words) // 2])
+        words[place:place + rng.randint(0, 1)] = rng.choice([[], ["changed"], ["two", "words"]])
+        whole, edited = collections.Counter(zip(*[text.split(" ")[k:] for k in range(5)])), collections.Counter(zip(*[words[k:] for k in range(5)]))
+        # The search compares stretches as long as the item, so one n-gram more or less may differ from this count.
+        if (whole & edited).total() - 2 >= 0.8 * ((whole | edited).total() + 2):
+            expected.add((i, item))
+        rows.append((i, f"{prose(rng, i % 50)} {' '.join(words)} {prose(rng, 40)}", "a", "x", "y"))
+    docs, bench = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_contamination(docs, bench).collect()}
+    assert len(expected) > 100 and expected <= found and all(d % 30 == i for d, i in found)
+
+
 def test_licences(spark):
     bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions "
            "are met:\nRedistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
