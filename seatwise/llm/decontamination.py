@@ -126,12 +126,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
     """Benchmark items that occur in a document with a similarity of at least ``threshold``.
 
     Returns ``id_col, item_col, similarity, first_word, n_words``, one row per row of ``docs`` and item, for the best place
-    (the first of equals). Similarity is that of the multisets of ``n``-word shingles. Lightly edited passages are found as far
+    (the first of equals). Similarity is that of the multisets of ``n``-word shingles, whatever the letters' case. Lightly edited passages are found as far
     as their fingerprints stay within the radius, which nearly all do; unedited ones always. Null and empty texts match nothing, nor do items of
     fewer than ``n`` words. The benchmark is fetched in passes of ``_ITEMS_PER_PASS`` items, each over all documents.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    source = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
+    items = benchmark.select(F.col(item_col).alias("item"), F.lower(text_col).alias("text")).where(F.col("text").isNotNull())
     id_type, item_type = source.schema["id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
     schema = f"id {id_type}, item {item_type}, similarity double, first_word bigint, n_words bigint"
     passes = max(-(-items.count() // _ITEMS_PER_PASS), 1)
@@ -146,8 +146,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
 def without_benchmarks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the documents in which :func:`find_contamination` finds a benchmark item."""
-    found = staged(find_contamination(docs, benchmark, id_col=id_col, **options), "contamination").select(F.col(id_col).alias("found")).distinct()
-    return docs.join(broadcast_if_small(found), F.col(id_col) == F.col("found"), "left_anti")
+    found = staged(find_contamination(docs, benchmark, id_col=id_col, **options), "contamination").select(id_col).distinct()
+    return docs.join(broadcast_if_small(found), id_col, "left_anti")
 
 
 def _searcher(index: ItemIndex, threshold: float):

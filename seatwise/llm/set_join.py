@@ -292,10 +292,15 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterato
 
 
 def distinct_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of :func:`similar_documents`, the one with the smallest id."""
+    """``docs`` with one document of each group of :func:`similar_documents`, the one with the smallest id.
+
+    Rows that repeat both id and text stay once. Documents without words are in no group and all stay.
+    """
     groups = staged(similar_documents(docs, n, percent, id_col, text_col), "document-groups")
-    others = groups.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("other"))
-    return docs.join(broadcast_if_small(others), F.col(id_col) == F.col("other"), "left_anti")
+    others = groups.where(F.col("component_id") != F.col(id_col)).select(id_col)
+    kept = docs.join(broadcast_if_small(others), id_col, "left_anti")
+    # Texts are shuffled only if some id really occurs twice.
+    return kept if groups.groupBy(id_col).count().where("count > 1").isEmpty() else kept.dropDuplicates([id_col, text_col])
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

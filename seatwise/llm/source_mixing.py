@@ -126,13 +126,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         .groupBy("s").agg(F.min(F.struct(left.alias("left"), F.col("id"), F.col("change"))).alias("best"))
         .select(F.col("s").alias("repaired_source"), F.col("best.id").alias("repaired"), "best.change")
     )
-    copies = F.col("copies") + F.coalesce("change", F.lit(0))
+    copies = F.least(F.greatest(F.col("copies") + F.coalesce("change", F.lit(0)), F.lit(0)), F.lit(max_copies))  # repeated ids all change
     return rounded.join(repair, (F.col("id") == F.col("repaired")) & F.col("source").eqNullSafe(F.col("repaired_source")), "left").select(
         F.col("id").alias(id_col), "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that :func:`mix_sources` takes, with their number of ``copies``."""
-    taken = staged(mix_sources(docs, id_col=id_col, **options), "mixing-taken").where("copies > 0").select(F.col(id_col).alias("taken_id"), "copies")
+    """The documents that :func:`mix_sources` takes, with their number of ``copies``. Rows that share an id get the largest number among them."""
+    taken = staged(mix_sources(docs, id_col=id_col, **options), "mixing-taken").where("copies > 0").groupBy(id_col).agg(F.max("copies").alias("copies"))
     own = docs.drop("copies")
-    return own.join(broadcast_if_small(taken), own[id_col] == F.col("taken_id")).drop("taken_id")
+    return own.join(broadcast_if_small(taken), id_col).select(*own.columns, "copies")

@@ -101,6 +101,20 @@ def test_distinct_documents_keep_the_smallest_id(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, c in groups(texts, 5, 80) if i == c]
 
 
+def test_repeated_rows_and_clashing_columns(spark):
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 70), "a", "x", "y") for i in range(12)]
+    docs = spark.createDataFrame(rows + rows[:5], SCHEMA)
+    for name in ("other", "found", "taken_id", "copies", "count", "component_id", "node"):
+        docs = docs.withColumn(name, F.lit("own"))
+    assert sorted(r.doc_id for r in distinct_documents(docs).collect()) == list(range(12))
+    bench = spark.createDataFrame([(1, rows[3][1])], "item_id long, text string")
+    assert without_benchmarks(docs, bench).count() == 15
+    mixed = mixed_documents(docs)
+    assert mixed.columns == [c for c in docs.columns if c != "copies"] + ["copies"]
+    assert mixed.where("copies not in (1, 2) or other <> 'own'").isEmpty() and 0 < mixed.count() <= 17
+
+
 def test_token_counts_equal_whole_text_encoding(docs, texts):
     counter = ChunkedTokenCounter(default_model_file())
     whole = [len(x) for x in counter.processor.encode([t or "" for t in texts])]
@@ -178,7 +192,7 @@ def test_benchmark_items_are_found_wherever_they_start(spark):
     rows, expected = [], set()
     for i in range(80):
         item, text = items[i % 8]
-        rows.append((i, f"{prose(rng, i % 9)} {text.replace("ka", "KA") if i % 2 else text} {prose(rng, 30)}", "a", "x", "y"))
+        rows.append((i, f"{prose(rng, i % 9)} {text.upper() if i % 2 else text} {prose(rng, 30)}", "a", "x", "y"))
         expected.add((i, item))
     rows += [(100 + i, prose(rng, 200), "a", "x", "y") for i in range(20)] + [(200, None, "a", "x", "y"), (201, "", "a", "x", "y")]
     docs, bench = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
