@@ -1,7 +1,7 @@
 """Recognising licences from the order of their known sentences.
 
-Texts are cut into sentences and normalised. Sentences found in ``SENTENCES`` become
-identifiers, and a licence is reported where the identifiers of a text contain those
+Texts are normalised, with marks where sentences may begin or end. Sentences of ``SENTENCES``
+between two marks become identifiers, and a licence is reported where the identifiers of a text contain those
 of one of its rules in order.
 """
 
@@ -55,31 +55,25 @@ RULES = (
     ("MPL-2.0", ("mpl2-notice",)),
 )
 
-_SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*\n"
 _HINT = r"(?i)licen[cs]e|permission|redistribut|copyright"
+# A sentence's words may stand on both sides of a line end or of a sign that can end a sentence, as in "free software: you can".
+_KNOWN = r"(?<![^\n])(?:" + "|".join(s.replace(" ", r"[ \n]") for s in SENTENCES.values()) + r")(?![^\n])"
 
 
-def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _cut(text: Column) -> Column:
+    """The normalised text with a line feed wherever a sentence may begin or end: at line ends and after ``.!?:;`` before white space."""
+    text = F.regexp_replace(F.lower(text), r"[.!?:;](?=\s)", "\n")
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    return F.trim(F.regexp_replace(text, r" ?\n[ \n]*", "\n"))
 
 
 def _sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
-    Sentences may be wrapped over lines. One that is not known is cut into its lines, since a heading or a
-    line without a full stop may stand before a known sentence.
+    Sentences may be wrapped over lines, and a heading or a line without a full stop may stand before them.
     """
-    known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    lengths = [len(t) for t in SENTENCES.values()]
-
-    def identify(piece: Column) -> Column:
-        return bind(_normalised(piece), lambda s: F.when(F.length(s).between(min(lengths), max(lengths)), F.try_element_at(known, s)))
-
-    def of_sentence(sentence: Column) -> Column:
-        lines = F.filter(F.transform(F.split(sentence, r"\n"), identify), lambda i: i.isNotNull())
-        return bind(identify(sentence), lambda i: F.when(i.isNotNull(), F.array(i)).otherwise(lines))
-
-    return F.flatten(F.transform(F.split(text, _SENTENCE_END), of_sentence))
+    names = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
+    return F.transform(F.regexp_extract_all(_cut(text), F.lit(_KNOWN), F.lit(0)), lambda s: F.element_at(names, F.translate(s, "\n", " ")))
 
 
 def _follows(ids: Column, rule: tuple[str, ...]) -> Column:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatwise.llm.decontamination import find_contamination, without_benchmarks
-from seatwise.llm.licence_scan import scan_licences
+from seatwise.llm.licence_scan import RULES, scan_licences
 from seatwise.llm.personal_data import find_personal_data, mask_personal_data
 from seatwise.llm.quality_rules import apply_quality_rules, clean_documents
 from seatwise.llm.set_join import Threshold, distinct_documents, signatures, similar_documents
@@ -232,6 +232,65 @@ def test_licences(spark):
         0: ["BSD-2-Clause"], 1: ["MIT"], 2: [], 3: [], 4: [], 5: ["Apache-2.0", "CC-BY-4.0"]}
 
 
+GPL = """tool - does things
+This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} either version {2} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+NOTICES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to
+deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or
+sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""),
+    ("MIT", "Released under the MIT License."),
+    ("MIT", "MIT License\n\nCopyright (c) the authors"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0-or-later", GPL.format(":", ",", 3)),
+    ("GPL-2.0-or-later", GPL.format(";", ";", 2)),
+    ("GPL-2.0-or-later", "\n".join("# " + line for line in GPL.format(";", ",", 2).split("\n"))),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("BSD-3-Clause", BSD + """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software
+   without specific prior written permission."""),
+    ("BSD-2-Clause", BSD),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+]
+
+
+def test_every_licence_is_found_in_its_standard_notice(spark):
+    docs = spark.createDataFrame([(i, f"Some text. {t}\nMore text" if i % 2 else t, "a", "x", "y") for i, (_, t) in enumerate(NOTICES)], SCHEMA)
+    assert {r.doc_id: r.licences for r in scan_licences(docs).collect()} == {i: [name] for i, (name, _) in enumerate(NOTICES)}
+    assert {name for name, _ in RULES} == {name for name, _ in NOTICES}
+
+
 def targets(sizes, weights, share, most):
     """Word targets by repeated sharing of what full sources cannot take."""
     left, open_, out = share * sum(sizes), set(range(len(sizes))), {}
