@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from seatwise.llm.page_text import extract_pages
+from seatwise.llm.page_text import extract_pages, extract_text, parse_page
 from seatwise.llm.preference_pairs import format_preferences
 from seatwise.llm.staging import staged
 from seatwise.llm.warc import mark_revisits, read_warc, write_warc
@@ -58,6 +58,12 @@ def test_page_text_is_what_varies_in_the_article(spark):
     assert [found[i].text for i in (51, 52, 53, 54)] == ["", "", "No end", "plain 1 < 2 text"]
 
 
+@pytest.mark.parametrize("script", ["for(i=0;i<n;i++){f(i)}", "if (a<b) { s = '<!--' }", "x = \"<p title='\";", "a</b>c"])
+def test_text_after_a_script_is_kept(script):
+    page = f"<body><p>Before</p><script>{script}</script><p>After</p><SCRIPT>{script}</SCRIPT ><p>End</p></body>"
+    assert extract_text(parse_page(page), None) == "Before After End"
+
+
 def test_preferences_share_their_common_start(spark):
     # The chats are made up.
     def chat(*turns):
