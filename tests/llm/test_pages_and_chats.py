@@ -64,6 +64,17 @@ def test_text_after_a_script_is_kept(script):
     assert extract_text(parse_page(page), None) == "Before After End"
 
 
+@pytest.mark.parametrize("page", [
+    "<html class='no-sidebar'><body class='has-sidebar'><article>{}</article></body>", "<body><div class='layout with-sidebar'><article>{}</article></div></body>",
+    "<div class='with-sidebar'><main class='menu-open'><p>{}</p></main></div>", "<main><article class='post has-comments share'>{}</article></main>",
+    "<form id=page><div class='widget'><article>{}<article class=comment>I agree</article></article><div class=sidebar>More</div></div></form>",
+    "<div>{}</div><div class='sidebar'><article>Read this too</article></div>", "<main><div class='with-sidebar'><article>{}</article></div></main>",
+])
+def test_names_of_a_layout_do_not_hide_the_article(page):
+    text = "A story of some length about nothing at all."
+    assert extract_text(parse_page(page.format(text)), None) == text
+
+
 def test_preferences_share_their_common_start(spark):
     # The chats are made up.
     def chat(*turns):
