@@ -75,6 +75,23 @@ def test_names_of_a_layout_do_not_hide_the_article(page):
     assert extract_text(parse_page(page.format(text)), None) == text
 
 
+def test_near_copies_keep_their_text_and_numbered_articles_share_a_template(spark):
+    rng = random.Random(6)
+
+    def story():
+        return " ".join(rng.choice("abcdefgh") + str(rng.randrange(99)) for _ in range(40))
+
+    def article(i, text, changed):
+        return f"<article id='post-{i}' class='post post-{i}'><h1>{text[:20]}</h1><p>{text}</p><p>Seen {changed} times</p><p>All rights reserved.</p></article>"
+
+    copied, others = story(), [story() for _ in range(12)]
+    rows = [(i, f"https://copies.example/?s={i}", article(7, copied, i)) for i in range(20)]
+    rows += [(100 + i, f"https://many.example/{i}", article(i, t, i)) for i, t in enumerate(others)]
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
+    assert all(found[i] == f"{copied[:20].strip()} {copied} Seen {i} times All rights reserved." for i in range(20))
+    assert all(found[100 + i] == f"{t[:20].strip()} {t} Seen {i} times" for i, t in enumerate(others))
+
+
 def test_preferences_share_their_common_start(spark):
     # The chats are made up.
     def chat(*turns):
