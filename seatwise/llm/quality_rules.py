@@ -73,25 +73,26 @@ def _normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), GAP, " "))
 
 
-def frequent_lines(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_share: float = 0.01,
-                   min_docs: int = 10, max_line_words: int = 40) -> DataFrame:
-    """Hashes of the lines that a host repeats: ``host, lines`` (an array per host).
+def frequent_lines(docs: DataFrame, text_col: str = "text", host_col: str = "source", min_docs: int = 10) -> DataFrame:
+    """Hashes of the lines that a host repeats: ``host, lines`` (a sorted array per host).
 
-    A line counts once per distinct text, so copies of a document do not make its lines frequent. It is frequent
-    in more than ``min_docs`` texts and more than ``max_share`` of the host's texts. Lines of more than
-    ``max_line_words`` words are content and never counted.
+    A line of any length is frequent in more than ``min_docs`` texts of the host, however many texts the host has. It
+    counts once per distinct text, so copies of a document do not make its lines frequent.
     """
-    short = F.filter(F.transform(F.split("text", "\n"), _normalised), lambda l: (l != "") & (F.size(F.split(l, " ")) <= max_line_words))
+    lines = F.filter(F.transform(F.split("text", "\n"), _normalised), lambda l: l != "")
     texts = docs.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    hashed = F.array_distinct(F.transform(short, lambda l: F.xxhash64(l)))
-    # A 0 stands for the document itself, which gives each host's number of texts in the same pass.
-    held = texts.select("host", F.xxhash64("text").alias("text_hash"), F.explode(F.concat(F.array(F.lit(0).cast("bigint")), hashed)).alias("line"))
-    counts = staged(held.distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where((F.col("n") > min_docs) | (F.col("line") == 0)), "line-counts")
-    hosts = counts.where("line = 0").select("host", F.col("n").alias("texts"))
-    return (
-        counts.where("line <> 0").join(hosts, "host").where(F.col("n") > F.col("texts") * max_share)
-        .groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines"))
-    )
+    held = texts.select("host", F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(F.transform(lines, lambda l: F.xxhash64(l)))).alias("line"))
+    counts = held.distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > min_docs)
+    return counts.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+
+
+def _in_sorted(values: Column, value: Column) -> Column:
+    """Whether a sorted array holds ``value``, by binary search, since a large host repeats many lines."""
+    def further(at: Column, step: Column) -> Column:
+        return F.when(F.get(values, at + step - 1) <= value, at + step).otherwise(at)
+
+    steps = F.transform(F.sequence(F.length(F.bin(F.size(values).cast("bigint"))) - 1, F.lit(0), F.lit(-1)), lambda k: F.call_function("shiftleft", F.lit(1), k))
+    return bind(F.aggregate(steps, F.lit(0), further), lambda at: F.coalesce(F.get(values, at - 1) == value, F.lit(False)))
 
 
 def _judged(docs: DataFrame, text_col: str, host_col: str, min_words: int, max_repeated: float, max_removed: float, line_limits: dict) -> DataFrame:
@@ -100,7 +101,7 @@ def _judged(docs: DataFrame, text_col: str, host_col: str, min_words: int, max_r
     texts = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce(docs[host_col].cast("string"), F.lit("")).alias("host"),
                         F.coalesce(docs[text_col], F.lit("")).alias("text"))
     clean = F.when(F.col("lines").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(F.split("text", "\n"), lambda l: ~F.array_contains(F.col("lines"), F.xxhash64(_normalised(l)))), "\n"))
+        F.array_join(F.filter(F.split("text", "\n"), lambda l: ~bind(F.xxhash64(_normalised(l)), lambda h: _in_sorted(F.col("lines"), h))), "\n"))
     counted = texts.join(frequent, "host", "left").select("row", clean.alias("clean_text"), *[c.alias(n) for n, c in text_features(F.col("text")).items()])
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     removed = F.col("n_words") - F.regexp_count("clean_text", F.lit(WORD))

@@ -154,6 +154,14 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert not any("Login" in r.text for r in clean.where("source = 'a'").collect())
 
 
+def test_repeated_lines_are_removed_whatever_their_length_and_the_size_of_the_host(spark):
+    rng = random.Random(12)
+    notices = [" ".join(rng.choice(WORDS) + str(k) for _ in range(60)) for k in range(9)]
+    texts = [f"{prose(rng, 90)}".replace("\n", " ") + (f"\n{notices[i % 9]}" if i < 99 else "") for i in range(1500)]
+    docs = spark.createDataFrame([(i, t, "a", "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.n_removed_words for r in apply_quality_rules(docs).collect()} == {i: 60 * (i < 99) for i in range(1500)}
+
+
 # Made-up personal data and near misses.
 PERSONAL = [
     "write a@b.com_x@y.co or .@c.d", "hosts 1.2.3.4.5.6.7.8 and 256.1.1.1 and 000.0.0.1", "card 4111 1111 1111 1111, not 4111-1111-1111-1112",
