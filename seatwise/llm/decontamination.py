@@ -6,7 +6,8 @@ words serve here because one edit changes one of them, but ``n`` of the n-grams.
 are nearly as long as an item, starting every few words; items are fingerprinted at each of the
 offsets that such a grid can have, so one grid window lies at the same place as one item window
 wherever the passage starts. Fingerprints within ``RADIUS`` bits are found by their four 16-bit blocks:
-one of them differs in at most a quarter of the bits. Candidates are then compared exactly, as multisets of word
+one of them differs in at most a quarter of the bits. Long items also have short windows at both ends, since an edit in
+one place leaves one end as it was. Candidates are then compared exactly, as multisets of word
 n-grams of the whole item and of an equally long stretch of the document.
 """
 
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 from seatwise.llm.staging import broadcast_if_small, staged
 from seatwise.llm.word_hashes import ngram_hashes, text_slices, word_hashes
 
-RADIUS = 7
+RADIUS = 11
 _BLOCKS = 4
 _ITEMS_PER_PASS = 5000
 _SHIFT = 3
 _SIGNS = (np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int8) * 2 - 1).reshape(-1).view(np.uint64)
-_NEAR = np.array([0] + [1 << i for i in range(16)], dtype=np.uint16)
+#: What a block can differ by: up to ``RADIUS // _BLOCKS`` bits.
+_NEAR = np.array([x for x in range(1 << 16) if x.bit_count() <= RADIUS // _BLOCKS], dtype=np.uint16)
+_SHORTEST_END = 24
 
 
 def _signs(words: np.ndarray) -> np.ndarray:
@@ -46,6 +49,19 @@ def window_plan(words: int) -> tuple[int, int]:
     return max((words - step + 1) // step * step, step), step
 
 
+def end_windows(words: int, step: int) -> tuple[int, list[int]]:
+    """Length and offsets of the short windows at both ends of an item; none for items too short for them.
+
+    At a similarity of 0.8, a ninth of the n-grams can be missing. If they stand together, at least 4/9 of the item are
+    unedited at one end, and a grid window lies in there.
+    """
+    room = words * 4 // 9 - step + 1
+    if room < _SHORTEST_END:
+        return 0, []
+    length = _SHORTEST_END << (room // _SHORTEST_END).bit_length() - 1
+    return length, [*range(step), *range(words - length - step + 1, words - length + 1)]
+
+
 class ItemIndex:
     """Fingerprints of benchmark items by window length, with lookup tables for their blocks."""
 
@@ -63,8 +79,9 @@ class ItemIndex:
             self.items.append((item_id, grams, Counter(grams.tolist())))
             length, step = window_plan(len(words))
             signs = _signs(words).astype(np.int32)
-            for offset in range(len(words) - length + 1):
-                by_plan.setdefault((step, length), []).append((number, offset, signs[offset:offset + length].sum(axis=0)))
+            for size, offsets in ((length, range(len(words) - length + 1)), end_windows(len(words), step)):
+                for offset in offsets:
+                    by_plan.setdefault((step, size), []).append((number, offset, signs[offset:offset + size].sum(axis=0)))
         self.sum_type = np.int8 if max((length for _, length in by_plan), default=0) < 127 else np.int32
         self.classes = []
         for (step, length), entries in sorted(by_plan.items()):
@@ -99,23 +116,31 @@ class ItemIndex:
                     yield part[place] * step - entries[entry, 1], entries[entry, 0]
 
     def best_stretch(self, number: int, grams: np.ndarray, place: int, low: int, high: int, threshold: float) -> tuple[float, int, int] | None:
-        """``(similarity, begin, end)`` of the stretch of ``grams`` most like an item, among those that start within ``_SHIFT`` of ``place``.
+        """``(similarity, begin, end)`` of the stretch of ``grams`` most like an item, among those that start near ``place``:
+        within ``_SHIFT``, or an eighth of a long item, whose edits can move its end by as much.
 
         The similarity is weighted Jaccard, and None below ``threshold``. Stretches end at the text's bounds ``low`` and ``high``.
         """
         item = self.items[number][2]
-        size, first = item.total(), max(place - _SHIFT, low)
-        near = grams[first:max(min(place + size + _SHIFT, high), first)].tolist()
+        size = item.total()
+        shift = max(_SHIFT, size // 8)
+        first = max(place - shift, low)
+        near = grams[first:max(min(place + size + shift, high), first)].tolist()
         if sum(g in item for g in near) < threshold * size:
             return None
-        best = None
-        for start in range(place - _SHIFT, place + _SHIFT + 1):
+        best, held, shared, left, right = None, Counter(), 0, first, first
+        for start in range(place - shift, place + shift + 1):
             begin, end = max(start, low), min(start + size, high)
             if end <= begin:
                 continue
-            other = Counter(near[begin - first:end - first])
-            shared = sum((item & other).values())
-            score = shared / (size + other.total() - shared)
+            for gram in near[right - first:end - first]:
+                held[gram] += 1
+                shared += held[gram] <= item[gram]
+            for gram in near[left - first:begin - first]:
+                shared -= held[gram] <= item[gram]
+                held[gram] -= 1
+            left, right = begin, end
+            score = shared / (size + end - begin - shared)
             if score >= threshold and (best is None or score > best[0]):
                 best = score, begin, end
         return best

@@ -7,10 +7,11 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seatwise.llm.decontamination import find_contamination, without_benchmarks
+from seatwise.llm.decontamination import ItemIndex, _searcher, find_contamination, without_benchmarks
 from seatwise.llm.licence_scan import RULES, scan_licences
 from seatwise.llm.personal_data import find_personal_data, mask_personal_data
 from seatwise.llm.quality_rules import apply_quality_rules, clean_documents
@@ -240,6 +241,24 @@ def test_licences(spark):
         0: ["BSD-2-Clause"], 1: ["MIT"], 2: [], 3: [], 4: [], 5: ["Apache-2.0", "CC-BY-4.0"]}
 
 
+def test_long_items_with_a_replaced_or_missing_part_are_found():
+    rng = random.Random(14)
+    items = [(i, [f"w{rng.randrange(5000)}" for _ in range(rng.choice([100, 120, 300]))]) for i in range(40)]
+    search = _searcher(ItemIndex([(i, " ".join(words)) for i, words in items], 5), 0.8)
+    texts, expected = [], []
+    for k in range(200):
+        item, words = items[k % 40]
+        edited = len(words) // 9 - 5
+        place = rng.choice([0, len(words) - edited, rng.randrange(len(words) - edited)])
+        new = [f"new{rng.randrange(5000)}" for _ in range(edited)]
+        around = [[f"w{rng.randrange(5000)}" for _ in range(n)] for n in (k % 50, 40)]
+        texts.append(" ".join(around[0] + words[:place] + new + words[place + edited:] + around[1]))
+        expected.append((k, item))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array(texts)], names=["id", "text"])
+    found = [pair for b in search(iter([batch])) for pair in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
+    assert sorted(found) == expected
+
+
 GPL = """tool - does things
 This program is free software{0} you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
