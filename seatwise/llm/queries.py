@@ -14,6 +14,7 @@ from seatwise.llm.licence_scan import scan_licences
 from seatwise.llm.page_text import extract_pages
 from seatwise.llm.personal_data import find_personal_data
 from seatwise.llm.quality_rules import apply_quality_rules
+from seatwise.llm.secret_scan import default_ranks_file, find_secrets
 from seatwise.llm.set_join import similar_documents
 from seatwise.llm.source_mixing import mix_sources
 from seatwise.llm.staging import staged
@@ -79,3 +80,8 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their distinct 4-word shingles, directly or through others."""
     return similar_documents(_table(spark, tables_dir, "documents"), n=4, percent=85)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of credentials and random keys in every document."""
+    return find_secrets(_table(spark, tables_dir, "documents"), default_ranks_file()).drop("found")
