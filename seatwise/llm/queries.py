@@ -19,6 +19,7 @@ from seatwise.llm.set_join import similar_documents
 from seatwise.llm.source_mixing import mix_sources
 from seatwise.llm.staging import staged
 from seatwise.llm.token_counts import default_model_file, token_counts
+from seatwise.llm.vector_codes import compress_vectors
 from seatwise.llm.warc import mark_revisits, read_warc, write_warc
 from seatwise.session import fresh_folder
 
@@ -85,3 +86,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of credentials and random keys in every document."""
     return find_secrets(_table(spark, tables_dir, "documents"), default_ranks_file()).drop("found")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook entries, with its squared error."""
+    return compress_vectors(_table(spark, tables_dir, "embeddings"))
