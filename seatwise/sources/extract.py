@@ -83,8 +83,9 @@ def parse_sections(
             return F.get(F.col("_fields"), positions[name])
         return F.lit(None).cast("string")
 
+    # Positions in raw text may exceed the INT line numbers of a lines table, so present columns keep their type.
     lineage = [
-        (F.col(c) if c in lines.columns else F.lit(None)).cast(SECTION_SCHEMA[c].dataType).alias(c)
+        F.col(c) if c in lines.columns else F.lit(None).cast(SECTION_SCHEMA[c].dataType).alias(c)
         for c in LINEAGE
     ]
     extra = (["line"] if keep_line else []) + list(carry)

@@ -9,7 +9,7 @@ import pytest
 
 import fixtures
 from seatwise.plans import from_saved, jobs, reports
-from seatwise.sources.extract import narrow_sections, wide_sections
+from seatwise.sources.extract import narrow_sections, read_narrow_schedule, wide_sections
 from seatwise.sources.saved import parse_saved_lines, read_totals, saved_line_rejects, stage_totals
 from seatwise.sources.sinks import OutputExistsError, write_report, write_totals
 
@@ -113,3 +113,16 @@ def test_eng_job_totals_text(spark):
 
 def test_sections_of_both_layouts_share_one_schema(spark):
     assert wide_sections(fixtures.wide_lines(spark)).schema == narrow_sections(fixtures.narrow_lines(spark)).schema
+
+
+def test_last_listed_section_of_raw_text_in_several_splits(spark, tmp_path):
+    lines = [f"{i},Fall 2010,North {i},MW,9:00-10:00,x,Course,{i % 20},50" for i in range(3000)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        sections = read_narrow_schedule(spark, str(tmp_path), fmt="text")
+        last = reports.building_unused_seats(sections, "last")
+        assert [tuple(r) for r in last.collect()] == [(2010, "North", 50 - 2999 % 20)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
