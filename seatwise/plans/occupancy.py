@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.plans.rules import building_rows
@@ -13,13 +13,31 @@ _TIMES = rf"^{_CLOCK}-{_CLOCK}\z"
 _DAY_MINUTES = 1440
 
 
+def with_meeting_times(sections: DataFrame) -> DataFrame:
+    """Rows whose ``days`` and ``times`` can be read, with ``start`` and ``end`` in minutes of the day.
+
+    Days are letters of :data:`WEEK` (a repeated letter counts once) and times
+    are written as ``9:00-9:50``, start before end; other rows, such as
+    ``TBA``, are left out.
+    """
+    part = [F.regexp_extract("times", _TIMES, i).try_cast("int") for i in (1, 2, 3, 4)]
+    return (
+        sections.filter(F.col("days").rlike(rf"^[{WEEK}]+\z"))
+        .withColumns({"start": part[0] * 60 + part[1], "end": part[2] * 60 + part[3]})
+        .filter(F.col("start") < F.col("end"))
+    )
+
+
+def clock(minutes: Column) -> Column:
+    """Minutes of the day as ``HH:MM``."""
+    return F.format_string("%02d:%02d", F.floor(minutes / 60), minutes % 60)
+
+
 def peak_occupancy(sections: DataFrame) -> DataFrame:
     """``year, season, building, peak_enrolled, peak_day, peak_time``: the most students present at once.
 
     ``sections`` carry the layout fields ``days`` and ``times``. Rows follow
-    the worst-building report's rules and need days made of the letters of
-    :data:`WEEK` (a repeated letter counts once) and times such as
-    ``9:00-9:50``, start before end; others, such as ``TBA``, are left out. A
+    the worst-building report's rules and need readable meeting times. A
     section's students are present from its start until just before its end.
     The peak's day and time are those of the week's first section start at
     which so many are present.
@@ -28,16 +46,11 @@ def peak_occupancy(sections: DataFrame) -> DataFrame:
     running total, so a group holds at most 10,080 rows however many sections
     it has.
     """
-    part = [F.regexp_extract("times", _TIMES, i).try_cast("int") for i in (1, 2, 3, 4)]
     day = F.explode(F.array_compact(F.array(*[
         F.when(F.col("days").contains(letter), F.lit(i)) for i, letter in enumerate(WEEK)
     ])))
-    meetings = (
-        building_rows(sections)
-        .filter(F.col("days").rlike(rf"^[{WEEK}]+\z"))
-        .withColumns({"start": part[0] * 60 + part[1], "end": part[2] * 60 + part[3]})
-        .filter(F.col("start") < F.col("end"))
-        .select("year", "season", "building", F.col("enrolled").cast("bigint").alias("enrolled"), "start", "end", day.alias("day"))
+    meetings = with_meeting_times(building_rows(sections)).select(
+        "year", "season", "building", F.col("enrolled").cast("bigint").alias("enrolled"), "start", "end", day.alias("day")
     )
     moment = F.col("day") * _DAY_MINUTES
     arrival = F.struct((moment + F.col("start")).alias("minute"), F.col("enrolled").alias("change"), F.lit(True).alias("starts"))
@@ -57,5 +70,5 @@ def peak_occupancy(sections: DataFrame) -> DataFrame:
         *group,
         F.col("peak.present").alias("peak_enrolled"),
         F.substring(F.lit(WEEK), F.floor(minute / _DAY_MINUTES).cast("int") + 1, F.lit(1)).alias("peak_day"),
-        F.format_string("%02d:%02d", F.floor(in_day / 60), in_day % 60).alias("peak_time"),
+        clock(in_day).alias("peak_time"),
     )

@@ -10,14 +10,16 @@ example one parsed from raw text files.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.plans import from_saved, occupancy, quality, reports
+from seatwise.plans import conflicts, from_saved, history, occupancy, quality, reports, titles
 from seatwise.session import fresh_folder
 from seatwise.sources.sinks import report_lines, write_table
 from seatwise.sources.extract import department_lines, line_rejects, narrow_sections, parse_sections, read_lines, wide_sections
-from seatwise.sources.layouts import NARROW_LAYOUT, WIDE_LAYOUT
+from seatwise.sources.layouts import LAYOUTS, NARROW_LAYOUT, WIDE_LAYOUT
 from seatwise.sources.saved import read_saved_lines, saved_line_rejects
 
 
@@ -78,10 +80,14 @@ def repeated_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_rows(wide_lines(spark, tables_dir), narrow_lines(spark, tables_dir))
 
 
-def write_current_lines(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
-    """Write both extracts' current lines under ``output_dir``, as tables that every report here can read."""
+def write_current_lines(spark: SparkSession, tables_dir: str, output_dir: str, moment: dt.datetime | None = None) -> None:
+    """Write both extracts' current lines under ``output_dir``, as tables that every report here can read.
+
+    With a ``moment``, the lines are those that were current then, so reports can be run again as of any time.
+    """
     for name, lines in (("wide_lines", wide_lines), ("narrow_lines", narrow_lines)):
-        write_table(quality.current_lines(lines(spark, tables_dir)), table_path(output_dir, name))
+        read = lines(spark, tables_dir)
+        write_table(quality.current_lines(read) if moment is None else history.lines_as_of(read, moment), table_path(output_dir, name))
 
 
 def current_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +100,14 @@ def current_extract_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wide.select(*columns).unionByName(narrow.select(*columns))
 
 
+def section_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each extract line over the deliveries of its file, for both layouts."""
+    columns = ["layout", "file_name", "line_no", "batch_id", "valid_from", "valid_to", "line"]
+    wide = history.line_versions(wide_lines(spark, tables_dir)).withColumn("layout", F.lit("wide"))
+    narrow = history.line_versions(narrow_lines(spark, tables_dir)).withColumn("layout", F.lit("narrow"))
+    return wide.select(*columns).unionByName(narrow.select(*columns))
+
+
 def extract_layout_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sections, enrollment and capacity of the wide and the narrow extract per year, season and building."""
     return quality.layout_comparison(_wide(spark, tables_dir), _narrow(spark, tables_dir))
@@ -259,6 +273,19 @@ def building_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occupancy.peak_occupancy(parse_sections(lines, NARROW_LAYOUT, more_fields=("days", "times")))
 
 
+def _current_sections(spark: SparkSession, tables_dir: str, layout: str, more_fields: tuple[str, ...]) -> DataFrame:
+    """Sections of one layout's current lines, with further fields as text."""
+    read = {"wide": wide_lines, "narrow": narrow_lines}[layout]
+    return parse_sections(quality.current_lines(read(spark, tables_dir)), LAYOUTS[layout], more_fields=more_fields)
+
+
+def instructor_time_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instructors with two overlapping meetings in different rooms of one term."""
+    return conflicts.instructor_time_conflicts(
+        _current_sections(spark, tables_dir, "wide", ("class_nbr", "days", "times", "instructor"))
+    )
+
+
 def course_fill_ratio_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each course's seat fill ratio between consecutive years, utilization-report rules."""
     return reports.course_fill_ratio_change(_narrow(spark, tables_dir))
@@ -269,6 +296,11 @@ def median_section_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.median_section_size(_wide(spark, tables_dir))
 
 
+def similar_course_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of course titles that differ by one or two characters, with their numbers of lines."""
+    return titles.similar_course_titles(_narrow(spark, tables_dir))
+
+
 def course_title_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact course titles that differ only in letter case or surrounding spaces, with line counts."""
     return quality.course_title_variants(_narrow(spark, tables_dir))

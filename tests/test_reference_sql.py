@@ -19,6 +19,7 @@ DUCK_TO_SPARK = {
     "VARCHAR": "string",
     "DOUBLE": "double",
     "BOOLEAN": "boolean",
+    "TIMESTAMP": "timestamp",
 }
 
 NAMES = reference_sql_names()
