@@ -11,8 +11,9 @@ Usage::
 Without ``--every`` a streaming job processes what has arrived and stops, so
 it can be scheduled; with it, it keeps running. Restarting with the same
 ``<work_folder>`` resumes from the checkpoint. Kinds of running totals:
-``eng_enrollment_by_year``, ``dept_term_unused``, ``building_year_unused``
-and ``course_term_enrollment``.
+``eng_enrollment_by_year``, ``dept_term_unused``, ``building_year_unused``,
+``course_term_enrollment`` and ``file_term_unused``, in which a file that is
+delivered again replaces its older lines.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from seatwise.plans import reports
 from seatwise.session import build_session
 from seatwise.sources.extract import department_lines, line_rejects, narrow_sections, read_lines, wide_sections
 from seatwise.sources.layouts import WIDE_LAYOUT
+from seatwise.streaming.deliveries import FILE_TOTALS, file_term_totals
 from seatwise.streaming.incremental import apply_batches
 from seatwise.streaming.running import (
     compact_running_totals,
@@ -82,6 +84,9 @@ RUNNING_TOTALS: dict[str, RunningTotals] = {
         ("course", "year", "season"), ("enrolled",),
         _schema("course string, year int, season string, enrolled bigint"),
     ),
+    "file_term_unused": RunningTotals(
+        "wide_lines", file_term_totals, ("file_name", "dept", "year", "season"), ("unused_seats", "sections"), _schema(FILE_TOTALS)
+    ),
 }
 
 
