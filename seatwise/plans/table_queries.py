@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.plans import conflicts, from_saved, history, occupancy, quality, reports, titles
+from seatwise.plans import conflicts, from_saved, history, linkage, occupancy, quality, reports, titles
 from seatwise.session import fresh_folder
 from seatwise.sources.sinks import report_lines, write_table
 from seatwise.sources.extract import department_lines, line_rejects, narrow_sections, parse_sections, read_lines, wide_sections
@@ -276,7 +276,7 @@ def building_peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _current_sections(spark: SparkSession, tables_dir: str, layout: str, more_fields: tuple[str, ...]) -> DataFrame:
     """Sections of one layout's current lines, with further fields as text."""
     read = {"wide": wide_lines, "narrow": narrow_lines}[layout]
-    return parse_sections(quality.current_lines(read(spark, tables_dir)), LAYOUTS[layout], more_fields=more_fields)
+    return parse_sections(quality.current_lines(read(spark, tables_dir)), LAYOUTS[layout], keep_line=True, more_fields=more_fields)
 
 
 def instructor_time_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,6 +286,25 @@ def instructor_time_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def _linkable_sections(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    """Both extracts' linkable sections, written once for the several passes over them."""
+    fields, folder = ("class_nbr", "days", "times", "instructor"), fresh_folder(spark, "linkable_sections")
+    for layout in ("wide", "narrow"):
+        write_table(linkage.linkable_sections(_current_sections(spark, tables_dir, layout, fields)), f"{folder}/{layout}")
+    return [spark.read.parquet(f"{folder}/{layout}") for layout in ("wide", "narrow")]
+
+
+def layout_section_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections of the wide extract with their records in the narrow one, which numbers them differently."""
+    return linkage.section_links(*_linkable_sections(spark, tables_dir))
+
+
+def layout_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extract: sections that can be linked, and how many of them have no record in the other."""
+    wide, narrow = _linkable_sections(spark, tables_dir)
+    return linkage.link_summary(wide, narrow, linkage.section_links(wide, narrow))
+
+
 def course_fill_ratio_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each course's seat fill ratio between consecutive years, utilization-report rules."""
     return reports.course_fill_ratio_change(_narrow(spark, tables_dir))

@@ -7,9 +7,9 @@ import random
 
 from conftest import tables_dir
 from fixtures import lines_df
-from seatwise.plans import conflicts, history, quality, reports, table_queries, titles
+from seatwise.plans import conflicts, history, linkage, quality, reports, table_queries, titles
 from seatwise.sources.extract import parse_sections, wide_sections
-from seatwise.sources.layouts import LINES_SCHEMA, WIDE_LAYOUT
+from seatwise.sources.layouts import LINES_SCHEMA, NARROW_LAYOUT, WIDE_LAYOUT
 
 
 def rows(df):
@@ -96,3 +96,25 @@ def test_titles_ignore_case_and_outer_spaces(spark):
     lines = [f"x,Fall 2010,North 1,M,9:00-10:00,x,{course},5,50" for course in ("Art", " ART ", "Arts", "Earth", "", " ", "History")]
     sections = table_queries.narrow_sections(lines_df(spark, lines))
     assert rows(titles.similar_course_titles(sections)) == [("art", "arts", 1, 2, 1), ("art", "earth", 2, 2, 1), ("arts", "earth", 2, 1, 1)]
+
+
+def test_sections_are_linked_to_their_only_best_candidate(spark):
+    rng = random.Random(11)
+
+    def draw(places):
+        return [(str(i), f"North {rng.randrange(places)}", "M", rng.choice("ab"), rng.choice("12"), rng.choice("56")) for i in range(60)]
+
+    wide, narrow = draw(12), draw(12)
+    wide.append(("60", "ARR 1", "M", "a", "1", "5"))
+    wide_lines = [f"x,{n},x,Fall 2010,D{n},{place},{days},9:00-10:00,{who},{enrolled},{seats}" for n, place, days, who, enrolled, seats in wide]
+    narrow_lines = [f"{n},Fall 2010,{place},{days},9:00-10:00,{who},C{n},{enrolled},{seats}" for n, place, days, who, enrolled, seats in narrow]
+    fields = ("class_nbr", "days", "times", "instructor")
+    sides = [linkage.linkable_sections(parse_sections(lines_df(spark, lines * 2), layout, keep_line=True, more_fields=fields))
+             for lines, layout in ((wide_lines, WIDE_LAYOUT), (narrow_lines, NARROW_LAYOUT))]
+
+    agree = {(w[0], n[0]): sum(x == y for x, y in zip(w[3:], n[3:])) for w in wide[:-1] for n in narrow if w[1] == n[1]}
+    expected = [(w, n, f"D{w}", f"C{n}", k) for (w, n), k in agree.items()
+                if k and not any(other >= k for (a, b), other in agree.items() if (a, b) != (w, n) and (a == w or b == n))]
+    links = linkage.section_links(*sides)
+    assert len(expected) > 5 and rows(links) == sorted(expected, key=str)
+    assert rows(linkage.link_summary(*sides, links)) == [("narrow", 60, len(expected), 60 - len(expected)), ("wide", 60, len(expected), 60 - len(expected))]
