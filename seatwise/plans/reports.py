@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.operators.aggregates import (
@@ -234,3 +234,25 @@ def distinct_courses_by_year(sections: DataFrame, rsd: float = 0.01) -> DataFram
 def course_fill_ratio_change(sections: DataFrame) -> DataFrame:
     """``course, year_from, year_to, delta``: change of a course's seat fill ratio between consecutive years, utilization rules."""
     return year_over_year_delta(fill_ratio_by(utilization_rows(sections), ["course", "year"]), ["course"], "utilization")
+
+
+def frequent_courses_by_year(sections: DataFrame, share: float = 0.01) -> DataFrame:
+    """``year, course, sections``: titles that make up at least ``share`` of a year's rows, course season-gap rules.
+
+    Counts are exact: they are combined before the shuffle, and titles are few however many rows there are.
+    """
+    counts = course_gap_rows(sections).groupBy("year", "course").agg(F.count(F.lit(1)).alias("sections"))
+    in_year = F.sum("sections").over(Window.partitionBy("year"))
+    return counts.withColumn("_rows", in_year).filter(F.col("sections") / F.col("_rows") >= share).select("year", "course", "sections")
+
+
+def enrollment_subtotals(sections: DataFrame) -> DataFrame:
+    """``dept, building, year, sections, enrolled`` with all subtotals; null means all values together.
+
+    Rows follow the enrollment report's rules for every department. Rows are
+    totalled once; the subtotals are formed from those totals.
+    """
+    keys = ["dept", "building", "year"]
+    totals = enrollment_rows(sections, None).withColumn("building", F.coalesce("building", F.lit(""))).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sections"), F.sum(F.col("enrolled").cast("bigint")).alias("enrolled"))
+    return totals.cube(*keys).agg(F.sum("sections").alias("sections"), F.sum("enrolled").alias("enrolled"))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.plans import conflicts, from_saved, history, linkage, occupancy, quality, reports, titles
+from seatwise.plans import conflicts, from_saved, history, linkage, occupancy, planning_groups, quality, reports, restatements, section_sizes, titles
 from seatwise.session import fresh_folder
 from seatwise.sources.sinks import report_lines, write_table
 from seatwise.sources.extract import department_lines, line_rejects, narrow_sections, parse_sections, read_lines, wide_sections
@@ -305,6 +305,41 @@ def layout_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linkage.link_summary(wide, narrow, linkage.section_links(wide, narrow))
 
 
+def departments_sharing_instructors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of departments that share instructors in a term, directly or through others."""
+    return planning_groups.departments_sharing_instructors(_current_sections(spark, tables_dir, "wide", ("instructor",)))
+
+
+def section_size_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sections whose enrollment is far from the usual size of their course."""
+    return section_sizes.section_size_outliers(_current_sections(spark, tables_dir, "narrow", ("class_nbr",)))
+
+
+def enrollment_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollment by department, building and year with all subtotals."""
+    return reports.enrollment_subtotals(_wide(spark, tables_dir))
+
+
+def frequent_courses_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course titles that make up at least 1% of a year's sections."""
+    return reports.frequent_courses_by_year(_narrow(spark, tables_dir))
+
+
+def report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures of the five published reports that change once files loaded again count once."""
+    current = fresh_folder(spark, "restated_lines")
+    write_current_lines(spark, tables_dir, current)
+    delivered, restated = ({"wide": _wide(spark, folder), "narrow": _narrow(spark, folder)} for folder in (tables_dir, current))
+    return restatements.report_restatements(delivered, restated)
+
+
+def write_restated_reports(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
+    """Write the five published reports over the current extract lines, as key-sorted text."""
+    current = fresh_folder(spark, "restated_lines")
+    write_current_lines(spark, tables_dir, current)
+    restatements.write_published_reports(spark, {layout: table_path(current, f"{layout}_lines") for layout in LAYOUTS}, output_dir)
+
+
 def course_fill_ratio_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each course's seat fill ratio between consecutive years, utilization-report rules."""
     return reports.course_fill_ratio_change(_narrow(spark, tables_dir))
