@@ -41,7 +41,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
     level = (F.sum("source_size").over(everyone) * float(share) - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(after)
     levels = per_source.withColumn("level", level)
     stops = F.min(F.when(F.col("level") <= F.col("full_at"), F.col("full_at"))).over(everyone)
-    final = F.min(F.when(F.col("full_at") == F.col("stop"), F.col("level"))).over(everyone)
+    # Of sources that would fill up together, the first sees the level that all of them share.
+    final = F.max(F.when(F.col("full_at") == F.col("stop"), F.col("level"))).over(everyone)
     return (
         levels.withColumn("stop", stops).withColumn("final", final)
         .select("source", "docs", "source_size",

@@ -16,7 +16,7 @@ from seatwise.llm.licence_scan import RULES, scan_licences
 from seatwise.llm.personal_data import find_personal_data, mask_personal_data
 from seatwise.llm.quality_rules import apply_quality_rules, clean_documents
 from seatwise.llm.set_join import Threshold, distinct_documents, signatures, similar_documents
-from seatwise.llm.source_mixing import mix_sources, mixed_documents
+from seatwise.llm.source_mixing import mix_sources, mixed_documents, source_targets
 from seatwise.llm.token_counts import ChunkedTokenCounter, default_model_file, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -351,6 +351,14 @@ def test_mix_meets_source_targets(spark):
     assert {r.doc_id: r.copies for r in mixed_documents(docs).collect()} == {r.doc_id: r.copies for r in mixed if r.copies}
 
 
+def test_targets_of_sources_that_fill_up_together(spark):
+    rng = random.Random(7)
+    for sizes in [[100] * 6, *[[rng.choice([1, 2, 3, 6]) * 30 for _ in range(rng.randint(1, 9))] for _ in range(12)]]:
+        rows = [(f"s{i}", size) for i, size in enumerate(sizes)]
+        found = {r.source: r.target for r in source_targets(spark.createDataFrame(rows, "source string, size long")).collect()}
+        assert [found[f"s{i}"] for i in range(len(sizes))] == pytest.approx(targets(sizes, [[3, 1, 2][i % 3] for i in range(len(sizes))], 1.5, 2))
+
+
 @pytest.mark.parametrize("apply", [
     lambda d: token_counts(d, default_model_file()), similar_documents, distinct_documents, apply_quality_rules, clean_documents, find_personal_data,
     mask_personal_data, scan_licences, mix_sources, mixed_documents, lambda d: find_contamination(d, d.select(F.col("doc_id").alias("item_id"), "text")),
