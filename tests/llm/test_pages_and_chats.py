@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import pytest
 
@@ -75,6 +76,24 @@ def test_names_of_a_layout_do_not_hide_the_article(page):
     assert extract_text(parse_page(page.format(text)), None) == text
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<h2 id='share-prices'>Share prices</h2><h3 id='related-work'>Work</h3><section id='social-history'><p>Past</p></section>", "Share prices Work Past"),
+    ("<p>Buy<button>Add to cart</button><p>now<select><option>Red<option>Blue</select> please<menu><li>Copy</menu>", "Buy now please"),
+    ("<details>x<summary>S</summary>t</details><table><caption>C</caption><tr><td>1</table><center>a</center>b", "x S t C 1 a b"),
+    ("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p>", "If x=2 holds"),
+    ("<p>a</p><!-- no end <p>b</p>", "a"), ("<p>a</p>b <a href=x", "a b"),
+])
+def test_content_and_controls(page, text):
+    assert extract_text(parse_page(page), None) == text
+
+
+@pytest.mark.parametrize("page,text", [("<div>" * 30_000 + "deep", "deep"), ("<p>a</p>" + "<a " * 60_000, "a"), ("<ul><li>" * 5_000 + "x" + "</ul>" * 5_000 + "y", "x y")])
+def test_malformed_pages_take_little_time(page, text):
+    start = time.process_time()
+    assert extract_text(parse_page(page), ("", None, ())) == text
+    assert time.process_time() - start < 20
+
+
 def test_near_copies_keep_their_text_and_numbered_articles_share_a_template(spark):
     rng = random.Random(6)
 
