@@ -58,7 +58,7 @@ EXTRA_KINDS = (
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _mod97, 0.6,
          r"(?i)\b(iban|account|konto|cuenta|compte|bank)\b", r"(?i)\b(part|serial|model|order)\b"),
     Kind("id_number", r"(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])", lambda m: ~m.rlike(r"^(000|666|9..)|-00-|-0000$"), 0.3,
-         r"(?i)\b(ssn|social security|passport|tax id|identity)\b"),
+         r"(?i)\b(ssn|social security|passport|tax id|identity)\b", r"(?i)\b(part|serial|model|order)\b"),
 )
 
 
@@ -76,7 +76,7 @@ def find_spans(text: Column, kind: Kind) -> Column:
             gap, match = F.get(gaps, i), F.get(matches, i)
             start = state["at"] + F.length(gap)
             end = start + F.length(match)
-            before = F.right(gap, F.lit(_CONTEXT_CHARS))
+            before = F.right(F.concat(state["before"], gap), F.lit(_CONTEXT_CHARS)) if kind.context else F.lit("")
             score = F.lit(kind.score)
             if kind.context:
                 score = score + F.when(before.rlike(kind.context), 0.4).otherwise(0.0)
@@ -84,9 +84,10 @@ def find_spans(text: Column, kind: Kind) -> Column:
                 score = score - F.when(before.rlike(kind.against), 0.4).otherwise(0.0)
             span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.cast("double").alias("score"))
             keep = kind.confirmed(match) & (score >= MIN_SCORE)
-            return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+            after = F.right(F.concat(before, match), F.lit(_CONTEXT_CHARS)) if kind.context else F.lit("")
+            return F.struct(end.alias("at"), after.alias("before"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-        start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), empty.alias("spans"))
         return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), start, step, lambda s: s["spans"])
 
     found = F.struct(F.split(text, kind.pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("matches"))
