@@ -3,7 +3,9 @@
 Menus, notices and slogans recur on many documents of one host. Lines are
 normalised and hashed, the distinct texts that hold each line are counted per host,
 and lines above the limit are removed. A document that loses most of its words
-this way, or whose text is too short or too repetitive, is rejected.
+this way, or whose text is too short or too repetitive, is rejected. Near copies of one
+text make each other's lines frequent too, so of documents that lose most of their words to
+the same lines, one stays as it is.
 """
 
 from __future__ import annotations
@@ -95,16 +97,43 @@ def _in_sorted(values: Column, value: Column) -> Column:
     return bind(F.aggregate(steps, F.lit(0), further), lambda at: F.coalesce(F.get(values, at - 1) == value, F.lit(False)))
 
 
+def _is_frequent(line: Column) -> Column:
+    return bind(F.xxhash64(_normalised(line)), lambda h: _in_sorted(F.col("lines"), h))
+
+
+def _base_failed(n_words: Column, n_repeat_words: Column, min_words: int, max_repeated: float) -> Column:
+    return (n_words < min_words) | (n_repeat_words > max_repeated * n_words)
+
+
+def _representatives(texts: DataFrame, frequent: DataFrame, min_words: int, max_repeated: float, max_removed: float) -> DataFrame:
+    """``host, chosen``: hashes of one text for each group that would lose most of its words to the same lines, as a sorted array per host.
+
+    Texts form a group if the smallest hash of their frequent lines is the same. So near copies are in one group, or in a few where that
+    line was edited, and finding duplicates later leaves one of them.
+    """
+    held = F.filter(F.split("text", "\n"), _is_frequent)
+    words = F.regexp_count("text", F.lit(WORD))
+    lost = texts.join(frequent, "host").select("host", "text", held.alias("held")).where(F.size("held") > 0).where(
+        F.regexp_count(F.array_join("held", "\n"), F.lit(WORD)) > max_removed * words)
+    repeated = repeated_words(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    sound = lost.where(~_base_failed(words, repeated, min_words, max_repeated))
+    first_line = F.array_min(F.transform("held", lambda l: F.xxhash64(_normalised(l))))
+    groups = sound.groupBy("host", first_line.alias("line")).agg(F.min(F.xxhash64("text")).alias("text_hash"))
+    return groups.groupBy("host").agg(F.sort_array(F.collect_set("text_hash")).alias("chosen"))
+
+
 def _judged(docs: DataFrame, text_col: str, host_col: str, min_words: int, max_repeated: float, max_removed: float, line_limits: dict) -> DataFrame:
     """``row`` (the document's own columns), the counts, the verdicts and ``clean_text``."""
     frequent = staged(frequent_lines(docs, text_col, host_col, **line_limits), "frequent-lines")
     texts = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce(docs[host_col].cast("string"), F.lit("")).alias("host"),
                         F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    clean = F.when(F.col("lines").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(F.split("text", "\n"), lambda l: ~bind(F.xxhash64(_normalised(l)), lambda h: _in_sorted(F.col("lines"), h))), "\n"))
+    chosen = _representatives(texts.select("host", "text"), frequent, min_words, max_repeated, max_removed)
+    frequent = staged(frequent.join(chosen, "host", "left"), "frequent-lines")
+    whole = F.col("lines").isNull() | F.coalesce(_in_sorted(F.col("chosen"), F.xxhash64("text")), F.lit(False))
+    clean = F.when(whole, F.col("text")).otherwise(F.array_join(F.filter(F.split("text", "\n"), lambda l: ~_is_frequent(l)), "\n"))
     counted = texts.join(frequent, "host", "left").select("row", clean.alias("clean_text"), *[c.alias(n) for n, c in text_features(F.col("text")).items()])
-    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     removed = F.col("n_words") - F.regexp_count("clean_text", F.lit(WORD))
+    failed = _base_failed(F.col("n_words"), F.col("n_repeat_words"), min_words, max_repeated)
     return counted.withColumns({"base_failed": failed, "n_removed_words": removed}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("n_removed_words") <= max_removed * F.col("n_words")))
 
@@ -116,7 +145,7 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns one row per row of ``docs``: ``id_col``, the counts of :func:`text_features`, ``base_failed``,
     ``kept`` and ``n_removed_words``. The base check fails below ``min_words`` words or with more than ``max_repeated`` of
     the words in repeated 3-word windows; ``kept`` also needs that at most ``max_removed`` of the words stood in frequent
-    lines (see :func:`frequent_lines` for ``line_limits``). A null text is empty and fails; null hosts form one host.
+    lines (see :func:`frequent_lines` for ``line_limits``), or that no other text of its group is kept. A null text is empty and fails; null hosts form one host.
     """
     return _judged(docs, text_col, host_col, min_words, max_repeated, max_removed, line_limits).select(
         F.col("row")[id_col].alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

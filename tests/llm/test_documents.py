@@ -163,11 +163,24 @@ def test_repeated_lines_are_removed_whatever_their_length_and_the_size_of_the_ho
     assert {r.doc_id: r.n_removed_words for r in apply_quality_rules(docs).collect()} == {i: 60 * (i < 99) for i in range(1500)}
 
 
+@pytest.mark.parametrize("n_copies", [12, 300])
+def test_one_of_many_near_copies_stays(spark, n_copies):
+    rng = random.Random(21)
+    story = [prose(rng, 12).replace("\n", " ") for _ in range(20)]
+    rows = [(i, "\n".join(f"edit {i} here" if k == i % 20 else line for k, line in enumerate(story)), "a", "x", "y") for i in range(n_copies)]
+    rows += [(1000 + i, "Home | Login | Search this site\n" + prose(rng, 80).replace("\n", " "), "a", "x", "y") for i in range(30)]
+    clean = clean_documents(spark.createDataFrame(rows, SCHEMA))
+    left = {r.doc_id: r.text for r in distinct_documents(clean).collect()}
+    copies = [i for i in left if i < 1000]
+    assert len(copies) == 1 and left[copies[0]] == rows[copies[0]][1]
+    assert len(left) == 31 and not any("Login" in text for text in left.values())
+
+
 # Made-up personal data and near misses.
 PERSONAL = [
     "write a@b.com_x@y.co or .@c.d", "hosts 1.2.3.4.5.6.7.8 and 256.1.1.1 and 000.0.0.1", "card 4111 1111 1111 1111, not 4111-1111-1111-1112",
     "call +1 (988) 555-2485 or +12", "𝄞𝄞 q@r.st", "7" * 3000 + ".1.1.1", "a" * 20000 + "@", "account GB82 WEST 1234 5698 7654 32",
-    "ssn 123-45-6789 but part 123-45-6789", None, "",
+    "ssn 123-45-6789 but part 123-45-6789", None, "", "ssn 123-45-6789, 234-56-7891" + " and" * 20 + " 345-67-8912",
 ]
 
 
@@ -191,6 +204,7 @@ def test_personal_data_spans(spark):
         assert rows[i].base_sha256 == hashlib.sha256(",".join(sum(found, [])).encode()).hexdigest()
     assert rows[6].n_email == 0
     assert rows[7].spans == "iban:8:35" and rows[8].spans == "id_number:4:15"
+    assert rows[11].spans == "id_number:4:15,id_number:17:28", "context reaches past earlier matches, but not without end"
     masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
     assert masked[4] == "𝄞𝄞 <email>" and masked[9] is None and masked[7] == "account <iban>"
 
