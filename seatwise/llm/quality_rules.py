@@ -111,10 +111,11 @@ def _representatives(texts: DataFrame, frequent: DataFrame, min_words: int, max_
     Texts form a group if the smallest hash of their frequent lines is the same. So near copies are in one group, or in a few where that
     line was edited, and finding duplicates later leaves one of them.
     """
-    held = F.filter(F.split("text", "\n"), _is_frequent)
+    # Spark computes the output of a generator once, and tests nothing on it before: so the repeated words are counted for few texts only.
+    held = F.filter(F.split("text", "\n"), _is_frequent).alias("held")
+    marked = texts.join(frequent, "host").select("host", F.explode(F.array(F.struct("text", held))).alias("t")).select("host", "t.text", "t.held")
     words = F.regexp_count("text", F.lit(WORD))
-    lost = texts.join(frequent, "host").select("host", "text", held.alias("held")).where(F.size("held") > 0).where(
-        F.regexp_count(F.array_join("held", "\n"), F.lit(WORD)) > max_removed * words)
+    lost = marked.where(F.size("held") > 0).where(F.regexp_count(F.array_join("held", "\n"), F.lit(WORD)) > max_removed * words)
     repeated = repeated_words(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     sound = lost.where(~_base_failed(words, repeated, min_words, max_repeated))
     first_line = F.array_min(F.transform("held", lambda l: F.xxhash64(_normalised(l))))
