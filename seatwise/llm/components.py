@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatwise.llm.staging import staged
+from seatwise.llm.staging import looked_up, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,10 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     both = staged(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "component-links")
     labels = staged(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "component-labels")
     while True:
-        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("seen"))
+        near = looked_up(both, labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("seen"))
         lower = labels.join(near, "node").select("node", F.col("component").alias("before"), F.least("component", "seen").alias("step"))
         jump = labels.select(F.col("node").alias("step"), F.col("component").alias("beyond"))
-        after = staged(lower.join(jump, "step").select("node", "before", F.least("step", "beyond").alias("component")), "component-labels")
+        after = staged(looked_up(lower, jump, "step").select("node", "before", F.least("step", "beyond").alias("component")), "component-labels")
         labels = after.select("node", "component")
         if after.where("component <> before").isEmpty():
             return labels

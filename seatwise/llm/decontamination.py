@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatwise.llm.expressions import document_key
 from seatwise.llm.staging import broadcast_if_small, staged
 from seatwise.llm.word_hashes import ngram_hashes, text_slices, word_hashes
 
@@ -68,11 +69,16 @@ class ItemIndex:
     def __init__(self, items: list[tuple], n: int):
         self.n = n
         self.items: list[tuple] = []
+        #: Items of fewer than ``n`` words: their number of words, then the hash of the whole sequence.
+        self.short: dict[int, dict[int, list]] = {}
         by_plan: dict[tuple[int, int], list[tuple[int, int, np.ndarray]]] = {}
         for item_id, text in items:
             _, _, data, offsets = next(text_slices(pa.array([text], pa.string())))
             words, bounds = word_hashes(data, offsets)
             if len(words) < n:
+                if len(words):
+                    whole = ngram_hashes(words, bounds, len(words))[0]
+                    self.short.setdefault(len(words), {}).setdefault(int(whole[0]), []).append(item_id)
                 continue
             grams, _ = ngram_hashes(words, bounds, n)
             number = len(self.items)
@@ -91,6 +97,19 @@ class ItemIndex:
                 near[block][(values[:, None] ^ _NEAR).reshape(-1)] = True
             self.classes.append((step, length, prints, near, np.array([(e[0], e[1]) for e in entries])))
 
+    def short_items(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, object, int, int]]:
+        """``(text, item id, first word, words)`` for the first place of each short item in each text."""
+        for length, items in self.short.items():
+            grams, gram_bounds = ngram_hashes(words, bounds, length)
+            places = np.flatnonzero(np.isin(grams, np.array(list(items), np.uint64)))
+            texts = np.searchsorted(gram_bounds, places, side="right") - 1
+            first: dict[tuple[int, int], int] = {}
+            for text, gram, place in zip(texts.tolist(), grams[places].tolist(), (places - gram_bounds[texts]).tolist()):
+                first.setdefault((text, gram), place)
+            for (text, gram), place in first.items():
+                for item_id in items[gram]:
+                    yield text, item_id, place, length
+
     def candidates(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``(places, items)``: where in ``words`` an item may start."""
         step = 0
@@ -152,8 +171,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
     Returns ``id_col, item_col, similarity, first_word, n_words``, one row per row of ``docs`` and item, for the best place
     (the first of equals). Similarity is that of the multisets of ``n``-word shingles, whatever the letters' case. Lightly edited passages are found as far
-    as their fingerprints stay within the radius, which nearly all do; unedited ones always. Null and empty texts match nothing, nor do items of
-    fewer than ``n`` words. The benchmark is fetched in passes of ``_ITEMS_PER_PASS`` items, each over all documents.
+    as their fingerprints stay within the radius, which nearly all do; unedited ones always. An item of fewer than ``n`` words is found where all its words
+    stand in a row. Null and empty texts match nothing. Repeated rows of the benchmark repeat their results. The benchmark is fetched in passes of ``_ITEMS_PER_PASS`` items, each over all documents.
     """
     source = docs.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).alias("item"), F.lower(text_col).alias("text")).where(F.col("text").isNotNull())
@@ -169,10 +188,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "similarity", "first_word", "n_words")
 
 
-def without_benchmarks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents in which :func:`find_contamination` finds a benchmark item."""
-    found = staged(find_contamination(docs, benchmark, id_col=id_col, **options), "contamination").select(id_col).distinct()
-    return docs.join(broadcast_if_small(found), id_col, "left_anti")
+def without_benchmarks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the documents in which :func:`find_contamination` finds a benchmark item. Ids may be null or shared by different texts."""
+    keyed = docs.select(document_key(docs[id_col], docs[text_col]).alias("key"), docs[text_col].alias("text"))
+    found = staged(find_contamination(keyed, benchmark, id_col="key", **options), "contamination").select("key").distinct()
+    return docs.join(broadcast_if_small(found), document_key(docs[id_col], docs[text_col]) == found["key"], "left_anti")
 
 
 def _searcher(index: ItemIndex, threshold: float):
@@ -183,9 +203,12 @@ def _searcher(index: ItemIndex, threshold: float):
             rows = {"id": [], "item": [], "similarity": [], "first_word": [], "n_words": []}
             for first, count, data, offsets in text_slices(batch.column(1)):
                 words, word_bounds = word_hashes(data, offsets)
+                word_bounds = word_bounds.astype(np.int64)
+                for text, item_id, place, length in index.short_items(words, word_bounds):
+                    for column, value in zip(rows.values(), (batch.column(0)[first + text].as_py(), item_id, 1.0, place, length)):
+                        column.append(value)
                 if len(words) < n:
                     continue
-                word_bounds = word_bounds.astype(np.int64)
                 grams, _ = ngram_hashes(words, np.array([0, len(words)]), n)
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
                 for places, numbers in index.candidates(words):

@@ -17,6 +17,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def document_key(id_: Column, text: Column) -> Column:
+    """What tells a document from others even where ids are null or shared: its id and a hash of its text. Keys can be joined with ``==``."""
+    return F.struct(id_.alias("id"), F.xxhash64(text).alias("text"))
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

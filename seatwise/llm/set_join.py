@@ -23,11 +23,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatwise.llm.components import connected_components
-from seatwise.llm.staging import broadcast_if_small, staged
+from seatwise.llm.expressions import document_key
+from seatwise.llm.staging import broadcast_if_small, looked_up, staged
 from seatwise.llm.word_hashes import mix, ngram_hashes, text_slices, word_hashes
 
 _BAND_GROWTH = 1.5
@@ -162,9 +163,9 @@ def _nodes(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
-            for row, elements in _sets(batch.column(1), n):
+            for row, elements in _sets(batch.column(2), n):
                 sizes[row], nodes[row] = len(elements), set_node(elements)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(nodes)], names=["id", "size", "node"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes), pa.array(nodes)], names=["id", "text_key", "size", "node"])
     return run
 
 
@@ -174,7 +175,7 @@ def _index(n: int, threshold: Threshold):
         seen: set[int] = set()
         for batch in batches:
             entries, nodes, held = [], [], 0
-            for _, elements in _sets(batch.column(1), n):
+            for _, elements in _sets(batch.column(0), n):
                 node = set_node(elements)
                 if not len(elements) or int(node) in seen:
                     continue
@@ -294,13 +295,15 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterato
 def distinct_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of :func:`similar_documents`, the one with the smallest id.
 
-    Rows that repeat both id and text stay once. Documents without words are in no group and all stay.
+    Ids may be null (these documents stay only where no other of the group has an id) or shared by different texts. Rows that repeat both
+    id and text stay once. Other documents without words are in no group and all stay.
     """
-    groups = staged(similar_documents(docs, n, percent, id_col, text_col), "document-groups")
-    others = groups.where(F.col("component_id") != F.col(id_col)).select(id_col)
-    kept = docs.join(broadcast_if_small(others), id_col, "left_anti")
-    # Texts are shuffled only if some id really occurs twice.
-    return kept if groups.groupBy(id_col).count().where("count > 1").isEmpty() else kept.dropDuplicates([id_col, text_col])
+    groups = staged(_grouped(docs, n, percent, id_col, text_col), "document-groups")
+    key = F.struct("id", F.col("text_key").alias("text"))
+    others = groups.where(key != F.struct(F.col("first_id").alias("id"), F.col("first_key").alias("text"))).select(key.alias("key")).distinct()
+    kept = docs.join(broadcast_if_small(others), document_key(docs[id_col].cast("bigint"), docs[text_col]) == others["key"], "left_anti")
+    # Texts are shuffled only if some row really occurs twice.
+    return kept if groups.groupBy("id", "text_key").count().where("count > 1").isEmpty() else kept.dropDuplicates([id_col, text_col])
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -308,22 +311,33 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
 
     Returns ``id_col`` (an integer), ``n_shingles`` and ``component_id``, the smallest id reachable by links, per row of ``docs``. Words
     are split at white space and A-Z count as a-z. A text of fewer than ``n`` words has its whole sequence as its only shingle; one without
-    words, or null, has none and links to nothing. Repeated rows link to each other. Results are exact up to collisions of 64-bit hashes.
+    words, or null, has none and links to nothing. Repeated rows link to each other. Ids may be shared or null; a group has a null
+    ``component_id`` only if all its ids are null. Results are exact up to collisions of 64-bit hashes.
     """
+    return _grouped(docs, n, percent, id_col, text_col).select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("first_id").alias("component_id"))
+
+
+def _first_document() -> list[Column]:
+    """The document with the smallest id, of those in a group; null ids count only if there are no others."""
+    return [F.min("id").alias("id"), F.coalesce(F.min_by("text_key", "id"), F.min("text_key")).alias("text_key")]
+
+
+def _grouped(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``id, text_key, size`` of each document, and ``first_id, first_key`` of the first one of its group."""
     threshold = Threshold(percent)
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    nodes = staged(texts.mapInArrow(_nodes(n), "id bigint, size bigint, node bigint"), "join-nodes")
-    entries = texts.select("id", "text").mapInArrow(_index(n, threshold), "entry bigint, node bigint")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    nodes = staged(texts.mapInArrow(_nodes(n), "id bigint, text_key bigint, size bigint, node bigint"), "join-nodes")
+    entries = texts.select("text").mapInArrow(_index(n, threshold), "entry bigint, node bigint")
     shared = staged(entries.repartition("entry").sortWithinPartitions("entry", "node")
                     .mapInArrow(_shared_entries, "entry bigint, node bigint"), "join-entries")
 
-    one_each = nodes.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
+    one_each = staged(nodes.where("size > 0").groupBy("node").agg(*_first_document(), F.first("size").alias("size"), F.count("*").alias("copies")), "join-sets-once")
     involved = staged(one_each.join(shared.select("node").distinct(), "node"), "join-involved")
 
     def of_texts(wanted: DataFrame, column: str, make) -> DataFrame:
         """``node`` and ``make`` of its set, computed from the text of one document of the node."""
-        ids = wanted.select("id", "node")
-        ids = broadcast_if_small(ids)
+        ids = broadcast_if_small(wanted.select(F.col("id").alias("wanted_id"), F.col("text_key").alias("wanted_key"), "node"))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -332,7 +346,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
                     made = [make(elements) for _, elements in _sets(part.column(1), n)]
                     yield pa.RecordBatch.from_arrays([part.column(0), pa.array(made, pa.binary())], names=["node", column])
 
-        return texts.join(ids, "id").dropDuplicates(["node"]).select("node", "text").mapInArrow(run, f"node bigint, {column} binary")
+        found = F.col("id").eqNullSafe(F.col("wanted_id")) & (F.col("text_key") == F.col("wanted_key"))
+        return texts.join(ids, found).dropDuplicates(["node"]).select("node", "text").mapInArrow(run, f"node bigint, {column} binary")
 
     def linked(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -365,8 +380,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
             _cross_pairs(threshold, best_only), "a bigint, b bigint").distinct(), "join-pairs")
         links = links.union(linked(pairs))
     labels = connected_components(links)
-    grouped = nodes.join(labels, "node", "left").select(
-        "id", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("group"))
-    smallest = grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("smallest"))
-    return grouped.join(smallest, "group", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"))
+    linked_sets = staged(one_each.join(labels, "node"), "join-linked-sets")
+    firsts = linked_sets.groupBy("component").agg(*_first_document()).select("component", F.col("id").alias("first_id"), F.col("text_key").alias("first_key"))
+    copied = one_each.where("copies > 1").join(labels, "node", "left_anti").select("node", F.col("id").alias("first_id"), F.col("text_key").alias("first_key"))
+    named = staged(looked_up(linked_sets, firsts, "component").select("node", "first_id", "first_key").union(copied), "join-first-documents")
+    alone = F.col("first_key").isNull()
+    return looked_up(nodes, named, "node").select(
+        "id", "text_key", "size", F.when(alone, F.col("id")).otherwise(F.col("first_id")).alias("first_id"), F.coalesce("first_key", "text_key").alias("first_key"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatwise.llm.expressions import word_count
+from seatwise.llm.expressions import document_key, word_count
 from seatwise.llm.staging import broadcast_if_small, staged
 
 _STRATUM_ROWS = 4096
@@ -132,8 +132,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         F.col("id").alias(id_col), "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents that :func:`mix_sources` takes, with their number of ``copies``. Rows that share an id get the largest number among them."""
-    taken = staged(mix_sources(docs, id_col=id_col, **options), "mixing-taken").where("copies > 0").groupBy(id_col).agg(F.max("copies").alias("copies"))
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The documents that :func:`mix_sources` takes, with their number of ``copies``.
+
+    Ids may be null or shared by different texts. Rows that share both id and text get the largest number among them.
+    """
+    keyed = docs.select(document_key(docs[id_col], docs[text_col]).alias("key"), docs[text_col].alias("text"), docs[source_col].alias("source"))
+    taken = staged(mix_sources(keyed, id_col="key", **options), "mixing-taken").where("copies > 0").groupBy("key").agg(F.max("copies").alias("taken_copies"))
     own = docs.drop("copies")
-    return own.join(broadcast_if_small(taken), id_col).select(*own.columns, "copies")
+    return own.join(broadcast_if_small(taken), document_key(own[id_col], own[text_col]) == taken["key"]).select(
+        *[own[c] for c in own.columns], taken["taken_copies"].alias("copies"))

@@ -17,6 +17,7 @@ from seatwise.llm.personal_data import find_personal_data, mask_personal_data
 from seatwise.llm.quality_rules import apply_quality_rules, clean_documents
 from seatwise.llm.set_join import Threshold, distinct_documents, signatures, similar_documents
 from seatwise.llm.source_mixing import mix_sources, mixed_documents, source_targets
+from seatwise.llm.staging import looked_up
 from seatwise.llm.token_counts import ChunkedTokenCounter, default_model_file, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -116,6 +117,40 @@ def test_repeated_rows_and_clashing_columns(spark):
     assert mixed.where("copies not in (1, 2) or other <> 'own'").isEmpty() and 0 < mixed.count() <= 17
 
 
+def test_null_and_shared_ids_lose_no_document(spark):
+    """Made-up documents: two without an id, two that share one, and a near copy of one that has none."""
+    rng = random.Random(18)
+    a, b, c, d, e = (prose(rng, 70) for _ in range(5))
+    near = a + " " + WORDS[0]
+    docs = spark.createDataFrame([(i, t, "s", "", "") for i, t in ((None, a), (None, b), (7, c), (7, d), (8, e), (9, near), (None, None))], SCHEMA)
+
+    def found(df):
+        return sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+
+    groups = {(r.doc_id, r.component_id) for r in similar_documents(docs, 5, 80).collect()}
+    assert groups == {(None, 9), (None, None), (7, 7), (8, 8), (9, 9)}
+    assert found(distinct_documents(docs)) == sorted([(None, b), (7, c), (7, d), (8, e), (9, near), (None, None)], key=str)
+    bench = spark.createDataFrame([(1, d), (2, b)], "item_id long, text string")
+    assert found(without_benchmarks(docs, bench)) == sorted([(None, a), (7, c), (8, e), (9, near), (None, None)], key=str)
+    mixed = mixed_documents(docs, share=2.0)  # all are taken twice
+    assert found(mixed) == sorted([(None, a), (None, b), (7, c), (7, d), (8, e), (9, near)], key=str)
+    assert {r.copies for r in mixed.collect()} == {2}
+
+
+def test_equal_texts_without_ids_stay_once(spark):
+    text = prose(random.Random(19), 60)
+    docs = spark.createDataFrame([(None, text, "s", "", ""), (None, text, "s", "", ""), (None, text.replace("k", "K"), "s", "", "")], SCHEMA)
+    assert distinct_documents(docs).count() == 1
+
+
+@pytest.mark.parametrize("max_rows, frequent", [(100, 5), (3, 5), (3, 1000)])
+def test_lookups_are_equal_whatever_is_broadcast(spark, max_rows, frequent):
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate([1] * 20 + [2] * 20 + [3, 4, 5, 99, None])], "i long, k long")
+    table = spark.createDataFrame([(k, k * 10) for k in (1, 3, 4, 5, 6)], "k long, v long")
+    found = {r.i: r.v for r in looked_up(rows, table, "k", max_rows, frequent).collect()}
+    assert found == {**dict.fromkeys(range(20), 10), **dict.fromkeys(range(20, 40)), 40: 30, 41: 40, 42: 50, 43: None, 44: None}
+
+
 def test_token_counts_equal_whole_text_encoding(docs, texts):
     counter = ChunkedTokenCounter(default_model_file())
     whole = [len(x) for x in counter.processor.encode([t or "" for t in texts])]
@@ -225,6 +260,12 @@ def test_benchmark_items_are_found_wherever_they_start(spark):
     assert sorted(r.doc_id for r in without_benchmarks(docs, bench).collect()) == sorted(r[0] for r in rows if r[0] >= 100)
 
 
+def test_short_benchmark_items_are_found_as_a_whole(spark):
+    docs = spark.createDataFrame([(1, "so Who wrote it then, who wrote it"), (2, "who wrote this"), (3, "wrote it"), (4, None), (5, "x " * 9 + "yes")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "who wrote it"), (2, "Yes"), (3, ""), (4, "wrote it who wrote")], "item_id long, text string")
+    assert sorted(map(tuple, find_contamination(docs, items).collect())) == [(1, 1, 1.0, 1, 3), (5, 2, 1.0, 9, 1)]
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(4)
     items = [(i, " ".join(rng.choice(WORDS) + str(rng.randrange(9)) for _ in range(rng.randint(15, 90)))) for i in range(30)]
