@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatwise.plans import conflicts, from_saved, history, linkage, occupancy, planning_groups, quality, reports, restatements, section_sizes, titles
+from seatwise.plans import conflicts, forecast, from_saved, history, linkage, occupancy, planning_groups, quality, reports, restatements, section_sizes, titles
 from seatwise.session import fresh_folder
 from seatwise.sources.sinks import report_lines, write_table
 from seatwise.sources.extract import department_lines, line_rejects, narrow_sections, parse_sections, read_lines, wide_sections
@@ -315,6 +315,14 @@ def section_size_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return section_sizes.section_size_outliers(_current_sections(spark, tables_dir, "narrow", ("class_nbr",)))
 
 
+def section_enrollment_forecast(spark: SparkSession, tables_dir: str, first_year: int = 2020) -> DataFrame:
+    """Enrollment of each section from ``first_year`` on, forecast from earlier years; what was learned is saved first."""
+    sections = _current_sections(spark, tables_dir, "narrow", ())
+    learned = table_path(fresh_folder(spark, "section_enrollment_forecast"), "fill_shares")
+    write_table(forecast.learn_fill_shares(sections, first_year), learned)
+    return forecast.forecast_enrollment(sections, spark.read.parquet(learned), first_year)
+
+
 def enrollment_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrollment by department, building and year with all subtotals."""
     return reports.enrollment_subtotals(_wide(spark, tables_dir))
