@@ -42,7 +42,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = read_warc(spark, manifest, with_payload=False)
 
     def page(column: str):
-        return F.expr(f"substring({column}, {len(prefix) + 1})").cast("bigint")
+        return F.expr(f"substring({column}, {len(prefix) + 1})").try_cast("bigint")
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"), "target_uri")

@@ -18,6 +18,8 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.llm.staging import broadcast_if_small, staged
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -39,18 +41,22 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
 
     ``pages`` has ``record_id`` (orderable, distinct), ``target_uri`` and ``payload`` (string).
     Of records with equal payloads of at least ``min_bytes`` bytes the one with the largest id keeps
-    the payload; the others get its id as ``refers_to``. A null payload is empty.
+    the payload; the others get its id as ``refers_to``. A null payload is empty. A record without an id can only refer to others.
+
+    Repeated payloads are found first, from ids and digests alone. If they are few, they are broadcast and no payload is shuffled.
     """
     payload = F.coalesce(F.col("payload"), F.lit(""))
     known = pages.select("record_id", "target_uri", payload.alias("payload"), F.sha1(F.encode(payload, "UTF-8")).alias("payload_digest"),
                          F.octet_length(payload).cast("bigint").alias("payload_bytes"))
-    shared = (
+    shared = staged(
         known.where(F.col("payload_bytes") >= min_bytes)
         .groupBy("payload_digest").agg(F.max("record_id").alias("kept_id"), F.count("*").alias("n"))
-        .where("n > 1").select("payload_digest", "kept_id")
-    )
-    refers_to = F.when((F.col("payload_bytes") >= min_bytes) & (F.col("kept_id") != F.col("record_id")), F.col("kept_id"))
-    return known.join(shared, "payload_digest", "left").select(*known.columns, refers_to.alias("refers_to"))
+        .where("n > 1").select(F.col("payload_digest").alias("shared_digest"), "kept_id"),
+        "warc-repeated-payloads")
+    refers_to = F.when((F.col("payload_bytes") >= min_bytes) & ~F.col("kept_id").eqNullSafe(F.col("record_id")), F.col("kept_id"))
+    # Short payloads have no partner; their ids spread them over all tasks if the join has to shuffle.
+    key = F.when(F.col("payload_bytes") >= min_bytes, F.col("payload_digest")).otherwise(F.col("record_id").cast("string"))
+    return known.join(broadcast_if_small(shared), key == F.col("shared_digest"), "left").select(*known.columns, refers_to.alias("refers_to"))
 
 
 def _record(record_id: str, uri: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
@@ -72,7 +78,7 @@ def write_warc(records: DataFrame, folder: str, id_prefix: str = "urn:page:") ->
     """Write the output of :func:`mark_revisits` to gzip WARC files in ``folder``, one per task.
 
     Returns the lazy manifest ``path, size, records``. Save it before use: each evaluation writes new
-    files under new names, so files of failed or repeated tasks are never named in a saved manifest.
+    files under new names, so files of failed or repeated tasks are never named in a saved manifest. The name of a record without an id is the bare prefix.
     """
     rows = records.select(F.col("record_id").cast("string"), F.col("target_uri").cast("string"),
                           F.encode("payload", "UTF-8"), "payload_digest", F.col("refers_to").cast("string"))
@@ -85,7 +91,7 @@ def write_warc(records: DataFrame, folder: str, id_prefix: str = "urn:page:") ->
                 if out is None:
                     store.create_dir(base, recursive=True)
                     out = store.open_output_stream(path, compression=None)
-                member = _record(id_prefix + record_id, uri, payload, digest, refers_to and id_prefix + refers_to)
+                member = _record(id_prefix + (record_id or ""), uri, payload, digest, refers_to and id_prefix + refers_to)
                 out.write(member)
                 size, count = size + len(member), count + 1
         if out is not None:

@@ -34,6 +34,16 @@ def test_archives_give_back_every_record(spark, split_bytes):
         assert found[i].payload == (None if revisit else data)
 
 
+def test_records_without_an_id(spark):
+    body = "x" * 1200
+    pages = spark.createDataFrame([(None, "u", body), (3, "u", body), (4, "u", body), (None, "u", "short"), (None, "u", "y" * 1200), (None, "v", "y" * 1200)],
+                                  "record_id long, target_uri string, payload string")
+    manifest = staged(write_warc(mark_revisits(pages), fresh_folder(spark, "warc-test")), "warc-manifest")
+    found = sorted((r.record_id, r.record_type, r.refers_to or "", r.payload_bytes) for r in read_warc(spark, manifest).collect())
+    assert found == [("urn:page:", "response", "", 5), ("urn:page:", "response", "", 1200), ("urn:page:", "response", "", 1200),
+                     ("urn:page:", "revisit", "urn:page:4", 1200), ("urn:page:3", "revisit", "urn:page:4", 1200), ("urn:page:4", "response", "", 1200)]
+
+
 def test_pages_without_rows(spark):
     pages = spark.createDataFrame([], "record_id long, target_uri string, payload string")
     manifest = staged(write_warc(mark_revisits(pages), fresh_folder(spark, "warc-test")), "warc-manifest")
