@@ -9,6 +9,7 @@ changes one half only; this keeps anagrams of common letters from meeting all at
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -71,7 +72,8 @@ def near_words(words: DataFrame) -> DataFrame:
     left = words.select(F.explode(left_keys).alias("key"), F.col("word").alias("a"), F.col("n").alias("n_a"))
     right = words.select(F.explode(right_keys).alias("key"), F.col("word").alias("b"), F.col("n").alias("n_b"))
     once = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
-    pairs = left.join(right, "key").where(once & (F.levenshtein("a", "b", 1) == 1))
+    # There are 20 keys per word, which the size of the word table does not show; so no broadcast.
+    pairs = left.join(right.hint("merge"), "key").where(once & (F.levenshtein("a", "b", 1) == 1))
     return pairs.select("a", "n_a", "b", "n_b").distinct()
 
 
@@ -80,7 +82,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = staged(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("beyond"))
-        after = staged(roots.join(further, "root", "left").select("word", F.coalesce("beyond", "root").alias("root"), F.col("beyond").isNotNull().alias("moved")),
+        after = staged(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("beyond", "root").alias("root"), F.col("beyond").isNotNull().alias("moved")),
                        "spelling-roots")
         roots = after.select("word", "root")
         if after.where("moved").isEmpty():
@@ -100,7 +102,9 @@ def group_variants(words: DataFrame, word_col: str = "word", min_length: int = 5
     near = near_words(vocabulary).select(F.inline(F.array(*sides))).groupBy("word", "n").agg(F.count(F.lit(1)).alias("n_near"), F.min("near").alias("best"))
     near = staged(near, "spelling-near")
     forms = near.where(-F.col("best.less") >= 2 * F.col("n")).select("word", "best.form", (-F.col("best.less")).alias("form_n"))
+    # These tables grow with the vocabulary and take far more memory than their compressed files; so no broadcast.
+    found = [near.select("word", "n_near"), forms, _roots(forms)]
     return (
-        vocabulary.join(near.select("word", "n_near"), "word", "left").join(forms, "word", "left").join(_roots(forms), "word", "left")
+        reduce(lambda words, more: words.join(more.hint("merge"), "word", "left"), found, vocabulary)
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"), "form_n")
     )

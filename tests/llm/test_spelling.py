@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from seatwise.llm.spelling_variants import group_variants, near_words, words_of
+from seatwise.llm.staging import staged
 
 
 def one_edit(a, b):
@@ -60,6 +61,14 @@ def test_edits_at_every_place_are_near(spark):
     assert found == set(edited)
 
 
+def test_tables_that_grow_with_the_vocabulary_are_not_broadcast(spark):
+    words = staged(spark.range(3000).selectExpr("concat('word', id % 1000) AS word"), "few-words")
+    grouped = group_variants(words)
+    vocabulary = staged(words.groupBy("word").agg(F.count("*").alias("n")), "few-words")
+    for df in (near_words(vocabulary), grouped):
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_words_are_runs_of_letters(spark):
     texts = ["Ä-Über ÀÉ x×y 12ab_CD\nŁódź", None, "", "A" * 30_000]
     docs = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string")
