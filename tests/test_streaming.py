@@ -138,6 +138,22 @@ def test_incremental_gap_recovers_from_snapshot_plus_deltas(spark):
         assert sorted(map(tuple, current_report(spark, state).collect())) == expected
 
 
+def test_batches_share_jobs_and_each_gets_its_report(spark):
+    table = _batch_lines(spark, _extract_files())
+    unusable = table.limit(1).selectExpr("0L AS batch_id", "file_name", "line_no", "loaded_at", "'no section' AS line")
+    lines = table.unionByName(unusable)
+    for together, files in ((500, 1), (3, 2)):
+        with tempfile.TemporaryDirectory(prefix="seatwise-incremental-") as tmp:
+            assert apply_batches(spark, lines, tmp, snapshot_every=2, together=together) == 4
+            ledger = read_ledger(spark, tmp)
+            assert len(ledger.inputFiles()) == files
+            for row in ledger.collect():
+                so_far = wide_sections(lines.filter(f"batch_id <= {row.batch_id}"))
+                got = spark.read.schema("dept string, year int, delta bigint").parquet(row.report).collect() if row.report else []
+                assert sorted(map(tuple, got)) == sorted(map(tuple, reports.department_season_gap(so_far).collect()))
+            assert sorted(map(tuple, current_totals(spark, tmp).collect())) == sorted(map(tuple, reports.department_term_totals(wide_sections(lines)).collect()))
+
+
 def test_compaction_keeps_totals_and_later_changes(spark):
     from seatwise.streaming.running import compact_running_totals
 
