@@ -287,11 +287,9 @@ def instructor_time_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _linkable_sections(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
-    """Both extracts' linkable sections, written once for the several passes over them."""
-    fields, folder = ("class_nbr", "days", "times", "instructor"), fresh_folder(spark, "linkable_sections")
-    for layout in ("wide", "narrow"):
-        write_table(linkage.linkable_sections(_current_sections(spark, tables_dir, layout, fields)), f"{folder}/{layout}")
-    return [spark.read.parquet(f"{folder}/{layout}") for layout in ("wide", "narrow")]
+    """Both extracts' linkable sections."""
+    fields = ("class_nbr", "days", "times", "instructor")
+    return [linkage.linkable_sections(_current_sections(spark, tables_dir, layout, fields)) for layout in ("wide", "narrow")]
 
 
 def layout_section_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,7 +299,10 @@ def layout_section_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layout_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per extract: sections that can be linked, and how many of them have no record in the other."""
-    wide, narrow = _linkable_sections(spark, tables_dir)
+    folder = fresh_folder(spark, "linkable_sections")
+    for layout, sections in zip(("wide", "narrow"), _linkable_sections(spark, tables_dir)):
+        write_table(sections, f"{folder}/{layout}")  # once for the passes that count and link
+    wide, narrow = [spark.read.parquet(f"{folder}/{layout}") for layout in ("wide", "narrow")]
     return linkage.link_summary(wide, narrow, linkage.section_links(wide, narrow))
 
 

@@ -118,3 +118,10 @@ def test_sections_are_linked_to_their_only_best_candidate(spark):
     links = linkage.section_links(*sides)
     assert len(expected) > 5 and rows(links) == sorted(expected, key=str)
     assert rows(linkage.link_summary(*sides, links)) == [("narrow", 60, len(expected), 60 - len(expected)), ("wide", 60, len(expected), 60 - len(expected))]
+
+
+def test_sections_are_shuffled_once_to_be_linked(spark):
+    fields = ("class_nbr", "days", "times", "instructor")
+    sides = [linkage.linkable_sections(parse_sections(lines_df(spark, ["1,Fall 2010"]), layout, keep_line=True, more_fields=fields)) for layout in (WIDE_LAYOUT, NARROW_LAYOUT)]
+    plan = linkage.section_links(*sides)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
