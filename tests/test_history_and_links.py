@@ -125,3 +125,10 @@ def test_sections_are_shuffled_once_to_be_linked(spark):
     sides = [linkage.linkable_sections(parse_sections(lines_df(spark, ["1,Fall 2010"]), layout, keep_line=True, more_fields=fields)) for layout in (WIDE_LAYOUT, NARROW_LAYOUT)]
     plan = linkage.section_links(*sides)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_summary_stores_sections_without_their_lines(spark):
+    parsed = parse_sections(lines_df(spark, ["1,2,3,Fall 2010,A,North 1,M,9:00-10:00,Lee,1,5"] * 2), WIDE_LAYOUT, keep_line=True, more_fields=("class_nbr", "days", "times", "instructor"))
+    sections = linkage.linkable_sections(parsed)
+    assert not {"line", "file_name", "location", "days", "times"} & set(sections.columns)
+    assert rows(linkage.link_summary(sections, sections.limit(0), spark.range(0))) == [("narrow", 0, 0, 0), ("wide", 1, 0, 1)]
