@@ -44,11 +44,11 @@ _MARKED = re.compile(
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"li": {"ul", "ol"}, "dd": {"dl"}, "dt": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 
-#: A wrapper keeps at most this many children of a node and this many levels, whatever the pages hold.
-_MAX_CHILDREN, _MAX_DEPTH = 64, 24
 #: Texts are compared by so many of their 3-word windows.
 _SKETCH = 64
 VARIES = None
+#: A task passes its wrappers on, or forgets them, when they come from so many characters.
+_HELD_CHARS = 64_000_000
 
 
 class Node:
@@ -167,12 +167,41 @@ def _text_length(node: Node) -> int:
     return length
 
 
-def wrapper_of(node: Node, depth: int = 0) -> tuple:
-    """A page's own tree as a wrapper ``(label, text or VARIES, children)``, without marked parts."""
-    children = [c for c in node.children if not c.marked] if depth < _MAX_DEPTH else []
-    if len(children) > _MAX_CHILDREN:
-        children = children[:_MAX_CHILDREN // 2] + children[-_MAX_CHILDREN // 2:]
-    return node.label, hash_text(node.text), tuple(wrapper_of(c, depth + 1) for c in children)
+def _wrapper(label: str, text: int | None, children: tuple) -> tuple:
+    """``(label, text or VARIES, children, digest)``; trees with equal digests are equal, so comparing them takes one step."""
+    return label, text, children, hash_text(f"{label}\n{text}\n{[c[3] for c in children]}")
+
+
+def wrapper_of(node: Node) -> tuple:
+    """A page's own tree as a wrapper, without marked parts."""
+    nodes, counts = [node], []
+    for n in nodes:  # grows on the way, level by level: pages may nest deeper than Python calls can
+        children = [c for c in n.children if not c.marked]
+        counts.append(len(children))
+        nodes += children
+    return _assemble([(n.label, hash_text(n.text), count) for n, count in zip(nodes, counts)])
+
+
+def _assemble(nodes: list[tuple]) -> tuple:
+    """The wrapper of ``(label, text, number of children)`` by level, as :func:`pack_wrapper` lists them."""
+    built, end = [()] * len(nodes), len(nodes)
+    for i in range(len(nodes) - 1, -1, -1):
+        label, text, count = nodes[i]
+        built[i] = _wrapper(label, text, tuple(built[end - count:end]))
+        end -= count
+    return built[0]
+
+
+def pack_wrapper(wrapper: tuple) -> bytes:
+    """The wrapper as bytes, without nesting."""
+    nodes = [wrapper]
+    for n in nodes:
+        nodes += n[2]
+    return pickle.dumps([(n[0], n[1], len(n[2])) for n in nodes])
+
+
+def unpack_wrapper(packed: bytes) -> tuple:
+    return _assemble(pickle.loads(packed))
 
 
 def hash_text(text: str) -> int:
@@ -180,69 +209,120 @@ def hash_text(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text)
 
 
-def match_children(left: list, right: list, weight) -> list[tuple[int, int]]:
-    """Pairs of positions of the best order-preserving matching; ``weight`` is 0 for nodes that don't match."""
+def match_children(left: tuple, right: tuple) -> list[tuple[int, int]]:
+    """Pairs of positions of the best order-preserving matching, however many children there are.
+
+    Of a large table of best sums only every k-th row is kept, k being the root of their number; the rows between are computed again on the way back.
+    """
     first = 0
-    while first < len(left) and first < len(right) and weight(left[first], right[first]) > 1:
+    while first < len(left) and first < len(right) and _alike(left[first], right[first]) > 4:
         first += 1
     last = 0
-    while last < min(len(left), len(right)) - first and weight(left[-1 - last], right[-1 - last]) > 1:
+    while last < min(len(left), len(right)) - first and _alike(left[-1 - last], right[-1 - last]) > 4:
         last += 1
-    n, m = len(left) - first - last, len(right) - first - last
-    best = [[0.0] * (m + 1) for _ in range(n + 1)]
-    for i in range(n - 1, -1, -1):
-        row, below = best[i], best[i + 1]
-        for j in range(m - 1, -1, -1):
-            w = weight(left[first + i], right[first + j])
-            row[j] = max(below[j], row[j + 1], below[j + 1] + w if w else 0.0)
-    pairs, i, j = [(k, k) for k in range(first)], 0, 0
-    while i < n and j < m:
-        w = weight(left[first + i], right[first + j])
-        if w and best[i][j] == best[i + 1][j + 1] + w:
-            pairs.append((first + i, first + j))
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
-            j += 1
-    return pairs + [(len(left) - k, len(right) - k) for k in range(last, 0, -1)]
-
-
-def _alike(a: tuple, b: tuple) -> float:
-    """1 for nodes with the same label, and a little more if their text or the shape below is the same too."""
+    outer = [(k, k) for k in range(first)], [(len(left) - k, len(right) - k) for k in range(last, 0, -1)]
+    left, right = left[first:len(left) - last], right[first:len(right) - last]
+    n, m = len(left), len(right)
+    if not n or not m:
+        return outer[0] + outer[1]
+
+    short = m < 32  # arrays pay off for longer rows only
+    if not short:
+        labels = {label: k for k, label in enumerate({c[0] for c in right})}
+        label = np.array([labels[c[0]] for c in right])
+        whole = np.array([_same_as(c) for c in right], np.uint64)
+        end = np.array([c[2][-1][3] if c[2] else 0 for c in right], np.uint64)
+
+    def weights(c: tuple) -> np.ndarray:
+        """:func:`_alike` for one left child and all right ones."""
+        same_end = (end == np.uint64(c[2][-1][3])) if c[2] else np.zeros(m, bool)
+        same = (whole == np.uint64(c[3])) if _same_as(c) else np.zeros(m, bool)
+        return np.where(label == labels.get(c[0], -1), 4 + np.where(same, 2, same_end), 0)
+
+    def row_above(i: int, below: list | np.ndarray) -> list | np.ndarray:
+        if short:
+            row = [0] * (m + 1)
+            for j in range(m - 1, -1, -1):
+                w = _alike(left[i], right[j])
+                row[j] = max(below[j], row[j + 1], below[j + 1] + w if w else 0)
+            return row
+        w, row = weights(left[i]), np.zeros(m + 1, np.int64)
+        row[:m] = np.maximum.accumulate(np.maximum(below[:m], np.where(w > 0, below[1:] + w, 0))[::-1])[::-1]
+        return row
+
+    step = n if n * m < 1_000_000 else int(n ** 0.5) + 1
+    row = [0] * (m + 1) if short else np.zeros(m + 1, np.int64)
+    kept = {n: row}
+    for i in range(n - 1, step - 1, -1):
+        row = row_above(i, row)
+        if i % step == 0:
+            kept[i] = row
+    pairs, j = [], 0
+    for start in range(0, n, step):
+        stop = min(start + step, n)
+        rows = [kept[stop]]
+        for i in range(stop - 1, start - 1, -1):
+            rows.append(row_above(i, rows[-1]))
+        i = start
+        while i < stop and j < m:
+            here, below = rows[stop - i], rows[stop - i - 1]
+            w = _alike(left[i], right[j])
+            if w and here[j] == below[j + 1] + w:
+                pairs.append((first + i, first + j))
+                i, j = i + 1, j + 1
+            elif here[j] == below[j]:
+                i += 1
+            else:
+                j += 1
+    return outer[0] + pairs + outer[1]
+
+
+def _same_as(node: tuple) -> int:
+    """The node's digest, or 0 for a text that varies, which equals no other one."""
+    return 0 if node[0] == "#" and node[1] is VARIES else node[3]
+
+
+def _alike(a: tuple, b: tuple) -> int:
+    """0 for nodes that don't match, 4 for the same label, and a little more if all below or its end is the same too."""
     if a[0] != b[0]:
-        return 0.0
-    if a[0] == "#":
-        return 1.5 if a[1] == b[1] and a[1] is not VARIES else 1.0
-    return 1.5 if a == b else 1.0 + 0.25 * (bool(a[2]) and bool(b[2]) and a[2][-1] == b[2][-1])
+        return 0
+    if a[3] == b[3] and _same_as(a):
+        return 6
+    return 4 + bool(a[2] and b[2] and a[2][-1][3] == b[2][-1][3])
 
 
 def merge_wrappers(a: tuple, b: tuple) -> tuple:
     """The nodes that two wrappers have in common; texts that differ become slots."""
-    if a == b:
-        return a
-    pairs = match_children(a[2], b[2], _alike)
-    return a[0], a[1] if a[1] == b[1] else VARIES, tuple(merge_wrappers(a[2][i], b[2][j]) for i, j in pairs)
+    both, nodes = [(a, b)], []
+    for a, b in both:  # grows on the way, level by level
+        pairs = list(zip(a[2], b[2])) if a[3] == b[3] else [(a[2][i], b[2][j]) for i, j in match_children(a[2], b[2])]
+        nodes.append((a[0], a[1] if a[1] == b[1] else VARIES, len(pairs)))
+        both += pairs
+    return _assemble(nodes)
 
 
 def _has_slot(wrapper: tuple) -> bool:
-    return wrapper[1] is VARIES or any(_has_slot(c) for c in wrapper[2])
+    todo = [wrapper]
+    while todo:
+        node = todo.pop()
+        if node[1] is VARIES:
+            return True
+        todo += node[2]
+    return False
 
 
 def extract_text(page: Node, wrapper: tuple | None) -> str:
     """Text of the page's unmarked parts that the wrapper does not hold as constant, in page order."""
     out: list[str] = []
-    todo = [(_content_root(page), wrapper)]
+    root = _content_root(page)
+    todo = [(root, wrapper_of(root) if wrapper and wrapper[2] else None, wrapper)]
     while todo:  # pages may nest deeper than Python calls can
-        node, pattern = todo.pop()
+        node, own, pattern = todo.pop()
         if node.text and (pattern is None or pattern[1] != hash_text(node.text)):
             out.append(node.text)
         children = [c for c in node.children if not c.marked]
-        partner = {}
-        if pattern is not None and pattern[2]:
-            own = [(c.label, hash_text(c.text) if c.label == "#" else 0, wrapper_of(c)[2] if c.label != "#" and len(c.children) <= 2 else ()) for c in children]
-            partner = {i: pattern[2][j] for i, j in match_children(own, pattern[2], _alike)}
-        todo += [(child, partner.get(i)) for i, child in reversed(list(enumerate(children)))]
+        partner = {i: pattern[2][j] for i, j in match_children(own[2], pattern[2])} if pattern is not None and pattern[2] else {}
+        todo += [(child, own and own[2][i], partner.get(i)) for i, child in reversed(list(enumerate(children)))]
     return " ".join(out)
 
 
@@ -280,12 +360,16 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[tuple[str, str], list] = {}
+        held = 0
         for batch in batches:
             for name, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                known = len(merged)
                 _add(merged, name, parse_page(page), min_pages)
-                if len(merged) > 2000:
+                held += len(page) if len(merged) > known else 0  # a wrapper never outgrows its first page
+                if len(merged) > 2000 or held > _HELD_CHARS:
                     yield _packed(merged)
                     merged.clear()
+                    held = 0
         if merged:
             yield _packed(merged)
 
@@ -298,9 +382,9 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
                 if now != (name, layout):
                     if now is not None:
                         out[now] = total
-                    now, total = (name, layout), [pickle.loads(wrapper), pickle.loads(sketches)]
+                    now, total = (name, layout), [unpack_wrapper(wrapper), pickle.loads(sketches)]
                 else:
-                    total[0] = merge_wrappers(total[0], pickle.loads(wrapper))
+                    total[0] = merge_wrappers(total[0], unpack_wrapper(wrapper))
                     for sketch in pickle.loads(sketches):
                         _add_content(total[1], sketch, min_pages)
             if out:
@@ -322,9 +406,9 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
                 root = parse_page(page)
                 packed = dict(wrappers or ()).get(_content_root(root).label)
                 if packed is not None and packed not in known:
-                    if len(known) > 2000:
+                    if len(known) > 2000 or sum(map(len, known)) > _HELD_CHARS:
                         known.clear()
-                    wrapper = pickle.loads(packed)
+                    wrapper = unpack_wrapper(packed)
                     known[packed] = wrapper if _has_slot(wrapper) else None
                 texts.append(extract_text(root, known.get(packed)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
@@ -355,7 +439,7 @@ def _add(merged: dict, host: str, page: Node, min_pages: int) -> None:
     root = _content_root(page)
     own = wrapper_of(root)
     held = merged.setdefault((host, root.label), [own, []])
-    if held[0] != own:
+    if held[0][3] != own[3]:
         held[0] = merge_wrappers(held[0], own)
     elif held[1]:
         return
@@ -366,5 +450,5 @@ def _add(merged: dict, host: str, page: Node, min_pages: int) -> None:
 def _packed(merged: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
         "host": pa.array([k[0] for k in merged], pa.string()), "layout": pa.array([k[1] for k in merged], pa.string()),
-        "wrapper": pa.array([pickle.dumps(v[0]) for v in merged.values()], pa.binary()),
+        "wrapper": pa.array([pack_wrapper(v[0]) for v in merged.values()], pa.binary()),
         "contents": pa.array([pickle.dumps(v[1]) for v in merged.values()], pa.binary()), "n": pa.array([len(v[1]) for v in merged.values()], pa.int64())})

@@ -8,7 +8,7 @@ import time
 
 import pytest
 
-from seatwise.llm.page_text import extract_pages, extract_text, parse_page
+from seatwise.llm.page_text import extract_pages, extract_text, match_children, parse_page, wrapper_of
 from seatwise.llm.preference_pairs import format_preferences
 from seatwise.llm.staging import staged
 from seatwise.llm.warc import mark_revisits, read_warc, write_warc
@@ -104,6 +104,52 @@ def test_malformed_pages_take_little_time(page, text):
     assert time.process_time() - start < 20
 
 
+@pytest.mark.parametrize("paragraphs,levels", [(120, 1), (4, 1_500)])
+def test_templates_of_long_and_deep_pages_are_found_whole(spark, paragraphs, levels):
+    rng = random.Random(3)
+    html, texts = [], []
+    for _ in range(12):
+        parts = [" ".join(rng.choice("abcdefgh") + str(rng.randrange(999)) for _ in range(12)) for _ in range(paragraphs + rng.randrange(3))]
+        half = len(parts) // 2
+        blocks = [f"<p>{t}</p>" for t in parts]
+        html.append("<article>" + "<div>" * levels + "".join([*blocks[:half], "<h3>Read our terms</h3>", *blocks[half:]]) + "</div>" * levels + "</article>")
+        texts.append(" ".join(parts))
+    rows = [(i, f"https://long.example/{i}", page) for i, page in enumerate(html)]
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)).collect()}
+    assert [found[i] for i in range(12)] == texts
+
+
+def test_children_are_matched_as_well_as_possible():
+    rng = random.Random(5)
+
+    def children():
+        return wrapper_of(parse_page("".join(f"<{t}>{rng.choice('xyz')}</{t}>" for t in rng.choices(["p", "h2", "ul", "div"], k=rng.randrange(90)))))[2]
+
+    def weight(a, b):
+        return 0 if a[0] != b[0] else 6 if a == b else 5 if a[2][-1] == b[2][-1] else 4
+
+    for _ in range(200):
+        left, right = children(), children()
+        pairs = match_children(left, right)
+        assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:])) and all(weight(left[i], right[j]) for i, j in pairs)
+        while left and right and weight(left[0], right[0]) > 4:  # equal ends are matched first
+            left, right, pairs = left[1:], right[1:], [(i - 1, j - 1) for i, j in pairs[1:]]
+        while left and right and weight(left[-1], right[-1]) > 4:
+            left, right, pairs = left[:-1], right[:-1], pairs[:-1]
+        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for i, a in enumerate(left):
+            for j, b in enumerate(right):
+                w = weight(a, b)
+                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + w if w else 0)
+        assert sum(weight(left[i], right[j]) for i, j in pairs) == best[-1][-1]
+
+
+def test_very_many_children_are_matched():
+    left, right = [wrapper_of(parse_page("".join(f"<p>{i}</p>" for i in numbers)))[2] for numbers in (range(1, 1_500), [0, *range(2, 1_500, 2), 0])]
+    pairs = match_children(left, right)
+    assert len(pairs) == len(right) and sum(left[i] == right[j] for i, j in pairs) == len(right) - 2
+
+
 def test_near_copies_keep_their_text_and_numbered_articles_share_a_template(spark):
     rng = random.Random(6)
 
