@@ -18,12 +18,20 @@ def linkable_sections(sections: DataFrame) -> DataFrame:
     """Sections with every field, a year, a known building and readable meeting times.
 
     Equal ``line`` texts are one section: they give equal rows, with hashes of the ``line`` and of the meeting
-    in place of the texts, so that shuffles need not carry these.
+    in place of the texts, so that shuffles need not carry these. Other lines differ in ``section`` or in another column.
     """
     known = filter_known_building(filter_has_year(sections)).filter((F.col("location") != "") & F.col("capacity_raw").isNotNull())
     return with_meeting_times(known).select(
-        F.xxhash64("line").alias("section"), F.xxhash64(F.lit("second"), "line").alias("section_2"),
-        F.xxhash64(*MEETING).alias("meeting"), F.xxhash64(F.lit("second"), *MEETING).alias("meeting_2"), "class_nbr", *EVIDENCE, "dept", "course")
+        F.xxhash64("line").alias("section"), F.xxhash64(*MEETING).alias("meeting"), F.hash(*MEETING).alias("meeting_2"),
+        "class_nbr", *EVIDENCE, "dept", "course")
+
+
+def _by_meeting(wide: DataFrame, narrow: DataFrame) -> DataFrame:
+    """The sections of both sides, each once, shuffled by their meeting. Equal calls within a query share that shuffle."""
+    shared = ["section", "meeting", "meeting_2", "class_nbr", *EVIDENCE]
+    both = wide.select(*shared, F.col("dept").alias("name"), F.lit(True).alias("wide")).unionByName(
+        narrow.select(*shared, F.col("course").alias("name"), F.lit(False).alias("wide")))
+    return both.repartition("meeting").distinct()
 
 
 def section_links(wide: DataFrame, narrow: DataFrame) -> DataFrame:
@@ -37,15 +45,13 @@ def section_links(wide: DataFrame, narrow: DataFrame) -> DataFrame:
     section's partners with most agreements are the sum over the choices of that size. Only sections with a single best partner are
     paired, so many sections at one place and time never form all their pairs. Sections are shuffled once, by their meeting.
     """
-    shared, meeting = ["section", "section_2", "meeting", "meeting_2", "class_nbr", *EVIDENCE], ["meeting", "meeting_2"]
-    both = wide.select(*shared, F.col("dept").alias("name"), F.lit(True).alias("wide")).unionByName(
-        narrow.select(*shared, F.col("course").alias("name"), F.lit(False).alias("wide")))
+    meeting = ["meeting", "meeting_2"]
 
     def counted(rows: DataFrame, fields: list[str], name: str) -> DataFrame:
         group = Window.partitionBy(*meeting, *fields)
         return rows.withColumns({f"{name}_wide": F.count(F.when(F.col("wide"), 1)).over(group), f"{name}_narrow": F.count(F.when(~F.col("wide"), 1)).over(group)})
 
-    rows = counted(both.repartition("meeting").distinct(), [], "all").filter("all_wide > 0 AND all_narrow > 0")
+    rows = counted(_by_meeting(wide, narrow), [], "all").filter("all_wide > 0 AND all_narrow > 0")
     for i, fields in enumerate(_CHOICES):
         rows = counted(rows, fields, f"n{i}")
 
@@ -66,7 +72,7 @@ def section_links(wide: DataFrame, narrow: DataFrame) -> DataFrame:
 def link_summary(wide: DataFrame, narrow: DataFrame, links: DataFrame) -> DataFrame:
     """``layout, sections, linked, unlinked``: how many linkable sections of each extract found their record in the other."""
     linked = links.agg(F.count(F.lit(1)).alias("linked"))
-    sides = [df.select("section", "section_2").distinct().agg(F.lit(name).alias("layout"), F.count(F.lit(1)).alias("sections"))
-             for name, df in (("wide", wide), ("narrow", narrow))]
-    return sides[0].unionByName(sides[1]).join(F.broadcast(linked)).select(
+    counts = _by_meeting(wide, narrow).agg(F.count(F.when(F.col("wide"), 1)).alias("wide"), F.count(F.when(~F.col("wide"), 1)).alias("narrow"))
+    sides = counts.select(F.inline(F.array(*[F.struct(F.lit(name).alias("layout"), F.col(name).alias("sections")) for name in ("wide", "narrow")])))
+    return sides.join(F.broadcast(linked)).select(
         "layout", "sections", "linked", (F.col("sections") - F.col("linked")).alias("unlinked"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.fields import signed_int, unsigned_int, utc_year
+from seatwise.llm.staging import broadcast_if_small
 from seatwise.operators.filters import UNKNOWN_BUILDINGS, UNKNOWN_LOCATIONS, UNKNOWN_SEMESTER
 from seatwise.plans.reports import department_term_totals
 from seatwise.plans.rules import building_rows, course_gap_rows
@@ -59,9 +60,10 @@ def current_lines(lines: DataFrame) -> DataFrame:
     last in byte order stays. The result is valid input for every report, in
     which a file that was loaded again no longer counts twice.
 
-    Only one row per file is computed first; adaptive execution broadcasts
-    those rows where they are few, so older deliveries drop out before the
-    lines are shuffled.
+    Only one row per file is computed first and broadcast, unless there are
+    very many files, so older deliveries drop out before the lines are
+    shuffled. That shuffle comes before the grouping, which would else sort
+    whole input splits of text, on disk where memory is short.
     """
     newest = lines.groupBy("file_name").agg(F.max(F.struct("loaded_at", "batch_id")).alias("_newest"))
     newest = newest.select(F.col("file_name").alias("_file"), "_newest.*").toDF("_file", "_loaded", "_batch")
@@ -71,7 +73,8 @@ def current_lines(lines: DataFrame) -> DataFrame:
         & F.col("batch_id").eqNullSafe(F.col("_batch"))
     )
     return (
-        lines.join(newest, is_newest, "left_semi")
+        lines.join(broadcast_if_small(newest), is_newest, "left_semi")
+        .repartition("file_name", "line_no")
         .groupBy("batch_id", "file_name", "line_no", "loaded_at")
         .agg(F.max("line").alias("line"))
         .select(*LINES_SCHEMA.fieldNames())

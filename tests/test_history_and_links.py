@@ -127,6 +127,21 @@ def test_sections_are_shuffled_once_to_be_linked(spark):
     assert plan.count("Exchange ") == 1
 
 
+def test_summary_counts_in_the_shuffle_of_the_links(spark):
+    fields = ("class_nbr", "days", "times", "instructor")
+    lines = ["x,1,x,Fall 2010,D,North 1,M,9:00-10:00,Lee,1,5"], ["2,Fall 2010,North 1,M,9:00-10:00,Lee,C,1,5", "3,Fall 2010,North 2,M,9:00-10:00,Lee,C,1,5"]
+    sides = [linkage.linkable_sections(parse_sections(lines_df(spark, side), layout, keep_line=True, more_fields=fields)) for side, layout in zip(lines, (WIDE_LAYOUT, NARROW_LAYOUT))]
+    summary = linkage.link_summary(*sides, linkage.section_links(*sides))
+    assert sorted(map(tuple, summary.collect())) == [("narrow", 2, 1, 1), ("wide", 1, 1, 0)]
+    final = summary._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Exchange hashpartitioning(meeting") == 2 and final.count("ReusedExchange") == 1
+
+
+def test_current_lines_are_shuffled_before_they_are_sorted(spark):
+    plan = quality.current_lines(lines_df(spark, ["a", "b"]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_max(line") < plan.index("Exchange hashpartitioning(file_name")
+
+
 def test_summary_stores_sections_without_their_lines(spark):
     parsed = parse_sections(lines_df(spark, ["1,2,3,Fall 2010,A,North 1,M,9:00-10:00,Lee,1,5"] * 2), WIDE_LAYOUT, keep_line=True, more_fields=("class_nbr", "days", "times", "instructor"))
     sections = linkage.linkable_sections(parsed)
