op10_jaccard_join: compare documents that share several index entries only once

Symptom: The shuffle of the near-duplicate join grew faster than the documents, and its pair comparison took a large part of the CPU time.
Evidence: Two near copies share most of their index entries, and each shared entry sent both documents with their sketches (352 MB for 884,000 rows), in each of two passes. On 0.10 and 0.51 GB of documents the join shuffled 323 and 1,987 MB, a growth power of 1.13.
Fix: Of all entries that the same documents share, one is kept, with the number of such entries as its weight. The second pass reads only entries for which the first one left pairs open. Groups and results stay the same.
Effect: at 0.6 GB of input CPU 1171 -> 965 s, shuffle 3.94 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.12 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 8268 -> 5749 s, shuffle 47.39 -> 23.75 GB, spill 0.00 -> 0.00 GB, read 43.59 -> 42.39 GB, longest task 51 -> 52 s, peak JVM execution memory of a task 344 -> 172 MB; with hot keys, at 0.6 GB of input CPU 847 -> 1047 s, shuffle 0.96 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.42 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 144 -> 116 MB.

@@ -231,15 +231,16 @@ def _verify(percent: int):
 def _cross_pairs(threshold: Threshold, best_only: bool):
     """Pairs of different components within each group of rows (same entry and blocks) whose sketches allow a link.
 
-    With ``best_only``, each node gets only its most similar partner.
+    With ``best_only``, each node gets only its most similar partner. Then a row with an ``entry`` and no pair names each
+    entry that has further pairs.
     """
-    def pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
         nodes, components, sizes, blocks = (rows.column(c).to_numpy() for c in ("node", "component", "size", "block"))
         sketches = [np.frombuffer(s, np.uint64) for s in rows.column("sketch").to_pylist()]
         width = min(map(len, sketches))
         folded = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in sketches])
         across = blocks.min() != blocks.max()
-        out_a, out_b = [], []
+        out_a, out_b, more = [], [], False
         for i in range(len(nodes)):
             other = np.flatnonzero((components != components[i]) & ((blocks > blocks[i]) if across else (np.arange(len(nodes)) > i) | best_only))
             other = other[np.minimum(sizes[other], sizes[i]) * 100 >= np.maximum(sizes[other], sizes[i]) * threshold.percent]
@@ -247,25 +248,26 @@ def _cross_pairs(threshold: Threshold, best_only: bool):
             apart = np.bitwise_count(folded[other] ^ folded[i]).sum(axis=1, dtype=np.int64)
             near = apart <= total * (100 - threshold.percent) // (100 + threshold.percent)
             other, apart = other[near], apart[near]
-            if best_only and len(other):
+            if best_only and len(other) > 1:
+                more = True
                 other = other[[np.lexsort((nodes[other], apart))[0]]]
             out_a.append(np.full(len(other), nodes[i]))
             out_b.append(nodes[other])
-        return np.concatenate(out_a), np.concatenate(out_b)
+        return np.concatenate(out_a), np.concatenate(out_b), more
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
         for rows in _groups(batches, ("entry", "low", "high")):
             if len(rows) < 2:
                 continue
-            a, b = pairs(rows)
+            a, b, more = pairs(rows)
             fresh = [p for p in zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist()) if p not in seen]
             if len(seen) > 1_000_000:
                 seen.clear()
             seen.update(fresh)
-            if fresh:
-                fresh = list(dict.fromkeys(fresh))
-                yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in fresh], pa.int64()), pa.array([p[1] for p in fresh], pa.int64())], names=["a", "b"])
+            found = [(*p, None) for p in dict.fromkeys(fresh)] + [(None, None, rows.column("entry")[0].as_py())] * more
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b", "entry"])
     return run
 
 
@@ -323,6 +325,16 @@ def _first_document() -> list[Column]:
     return [F.min("id").alias("id"), F.coalesce(F.min_by("text_key", "id"), F.min("text_key")).alias("text_key")]
 
 
+def _one_entry_each(shared: DataFrame) -> DataFrame:
+    """Of entries that the same nodes share, only one: ``entry, node, n, entries`` with the number of its nodes and of such entries.
+
+    Near copies have most of their entries in common, and any one of these leads to the same comparisons.
+    """
+    sharers = shared.groupBy("entry").agg(F.bit_xor(F.xxhash64("node")).alias("nodes"), F.count("*").alias("n"))
+    kept = sharers.groupBy("nodes", "n").agg(F.min("entry").alias("entry"), F.count("*").alias("entries")).drop("nodes")
+    return shared.join(kept, "entry")
+
+
 def _grouped(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """``id, text_key, size`` of each document, and ``first_id, first_key`` of the first one of its group."""
     threshold = Threshold(percent)
@@ -331,6 +343,7 @@ def _grouped(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str)
     entries = texts.select("text").mapInArrow(_index(n, threshold), "entry bigint, node bigint")
     shared = staged(entries.repartition("entry").sortWithinPartitions("entry", "node")
                     .mapInArrow(_shared_entries, "entry bigint, node bigint"), "join-entries")
+    shared = staged(_one_entry_each(shared), "join-groups")
 
     one_each = staged(nodes.where("size > 0").groupBy("node").agg(*_first_document(), F.first("size").alias("size"), F.count("*").alias("copies")), "join-sets-once")
     involved = staged(one_each.join(shared.select("node").distinct(), "node"), "join-involved")
@@ -357,17 +370,18 @@ def _grouped(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str)
         return staged(both.select("a", "b", "x", "y").mapInArrow(_verify(percent), "a bigint, b bigint"), "join-links")
 
     # The hub of a group of near copies, usually their original, shares most entries with the others.
-    per_entry = shared.groupBy("entry").agg(F.count("*").alias("n"))
-    hubs = shared.join(per_entry, "entry").groupBy("node").agg(F.sum("n").alias("score"))
-    scored = staged(shared.join(hubs, "node"), "join-entries")
+    hubs = shared.groupBy("node").agg(F.sum(F.col("n") * F.col("entries")).alias("score"))
+    scored = staged(shared.join(hubs, "node"), "join-scores")
     hub = F.max(F.struct("score", "node"))
-    closest = scored.join(scored.groupBy("entry").agg(hub.alias("hub")), "entry").where("node <> hub.node").groupBy("node", F.col("hub.node").alias("hub")).count().groupBy(
-        "node").agg(F.max(F.struct("count", "hub")).alias("best")).select(F.col("best.hub").alias("a"), F.col("node").alias("b"))
+    closest = scored.join(scored.groupBy("entry").agg(hub.alias("hub")), "entry").where("node <> hub.node").groupBy(
+        "node", F.col("hub.node").alias("hub")).agg(F.sum("entries").alias("count")).groupBy("node").agg(
+        F.max(F.struct("count", "hub")).alias("best")).select(F.col("best.hub").alias("a"), F.col("node").alias("b"))
     links = linked(staged(closest, "join-pairs"))
     sketches = staged(of_texts(involved, "sketch", parity_sketch), "join-sketches")
+    groups = shared
     for best_only in (True, False):  # first merge what merges easily, then compare all that is left
         labels = connected_components(links)
-        members = shared.select("entry", "node").join(labels, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component"))
+        members = groups.select("entry", "node").join(labels, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component"))
         open_entries = members.groupBy("entry").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"), F.count("*").alias("n")).where(
             "lowest <> highest").select("entry", F.ceil(F.col("n") / _BLOCK_NODES).alias("blocks"))
         block = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -376,9 +390,10 @@ def _grouped(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str)
             .withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
             .select("entry", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "component", "size", "block", "sketch")
         )
-        pairs = staged(rows.repartition("entry", "low", "high").sortWithinPartitions("entry", "low", "high").mapInArrow(
-            _cross_pairs(threshold, best_only), "a bigint, b bigint").distinct(), "join-pairs")
-        links = links.union(linked(pairs))
+        compared = staged(rows.repartition("entry", "low", "high").sortWithinPartitions("entry", "low", "high").mapInArrow(
+            _cross_pairs(threshold, best_only), "a bigint, b bigint, entry bigint").distinct(), "join-pairs")
+        links = links.union(linked(compared.where("entry is null").select("a", "b")))
+        groups = shared.join(compared.where("entry is not null"), "entry", "left_semi")
     labels = connected_components(links)
     linked_sets = staged(one_each.join(labels, "node"), "join-linked-sets")
     firsts = linked_sets.groupBy("component").agg(*_first_document()).select("component", F.col("id").alias("first_id"), F.col("text_key").alias("first_key"))

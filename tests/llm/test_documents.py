@@ -7,10 +7,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from seatwise.llm import set_join
 from seatwise.llm.decontamination import ItemIndex, _searcher, find_contamination, without_benchmarks
 from seatwise.llm.licence_scan import RULES, scan_licences
 from seatwise.llm.personal_data import find_personal_data, mask_personal_data
@@ -83,8 +85,6 @@ def test_similar_documents_equal_brute_force(docs, texts, n, percent):
 
 
 def test_linked_sets_share_an_index_entry():
-    import numpy as np
-
     rng = np.random.default_rng(5)
     for size in (5, 6, 9, 14, 25, 60, 200, 900):
         for percent in (80, 85):
@@ -97,6 +97,38 @@ def test_linked_sets_share_an_index_entry():
                     assert len(np.intersect1d(signatures(a, threshold), signatures(b, threshold)))
 
 
+def test_entries_of_the_same_documents_are_compared_once(spark):
+    entries = {1: (7, 8), 2: (7, 8), 3: (7, 8, 9), 4: (8, 9), 5: (-7, 8), 6: (7, 8)}
+    shared = spark.createDataFrame([(e, n) for e, nodes in entries.items() for n in nodes], "entry long, node long")
+    kept = sorted(map(tuple, set_join._one_entry_each(shared).select("entry", "node", "n", "entries").collect()))
+    assert kept == [(1, 7, 2, 3), (1, 8, 2, 3), (3, 7, 3, 1), (3, 8, 3, 1), (3, 9, 3, 1), (4, 8, 2, 1), (4, 9, 2, 1), (5, -7, 2, 1), (5, 8, 2, 1)]
+
+
+def test_only_entries_with_further_pairs_are_named():
+    """Two equal sets have one pair; of three, each gets one partner and a pair may be left."""
+    sketch = set_join.parity_sketch(np.arange(50, dtype=np.uint64))
+    rows = [(entry, 0, 0, node, node, 50, 0, sketch) for entry, nodes in ((1, (10, 11)), (2, (20, 21, 22))) for node in nodes]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("entry", "low", "high", "node", "component", "size", "block", "sketch"), r)) for r in rows])
+    found = [tuple(r.values()) for b in set_join._cross_pairs(Threshold(85), True)([batch]) for r in b.to_pylist()]
+    assert found == [(10, 11, None), (20, 21, None), (20, 22, None), (None, None, 2)]
+
+
+def test_groups_with_many_edited_copies_equal_brute_force(spark, monkeypatch):
+    """Copies with more and more edits, compared in blocks of 4; all texts are made up."""
+    monkeypatch.setattr(set_join, "_BLOCK_NODES", 4)
+    rng = random.Random(23)
+    texts = []
+    for _ in range(3):
+        words = prose(rng, 90).split(" ")
+        for i in range(16):
+            copy = list(words)
+            for k in rng.sample(range(len(copy)), i % 5):
+                copy[k] = rng.choice(WORDS)
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(map(tuple, similar_documents(docs, 4, 85).collect())) == groups(texts, 4, 85)
+
+
 def test_distinct_documents_keep_the_smallest_id(docs, texts):
     kept = distinct_documents(docs, 5, 80)
     assert kept.columns == docs.columns
