section_size_outliers: shuffle each section once for its course's medians

Symptom: The search for unusual section sizes shuffled more than ten times the size of its lines table.
Evidence: Removing repeated lines shuffled the whole text twice, once for the sizes and once for the result, and joins with the medians computed the sizes again for each side. On 1.3 million lines (0.03 GB) the query wrote 394 MB of shuffle data and read 698 MB.
Fix: Repeated lines are told by the fields of the result and a hash of the line, so one shuffle without the text serves both uses. Both medians are windows over the sizes of a course, without joins. The change asks for no broadcast.
Effect: at 1 GB of input CPU 736 -> 427 s, shuffle 3.61 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 2651 -> 1414 s, shuffle 21.84 -> 11.54 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 530 -> 348 s, shuffle 2.26 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.plans.rules import course_gap_rows
 
 
-def _median(sizes: DataFrame, value: str, name: str) -> DataFrame:
+def _median(value: str) -> Column:
     """Exact median per course of ``value``, which ``n`` sections have; the mean of the middle two of an even number."""
-    return sizes.groupBy("course").agg(F.percentile(value, F.lit(0.5), F.col("n")).alias(name))
+    return F.percentile(value, F.lit(0.5), F.col("n")).over(Window.partitionBy("course"))
 
 
 def section_size_outliers(sections: DataFrame, factor: float = 5.0) -> DataFrame:
@@ -20,12 +20,13 @@ def section_size_outliers(sections: DataFrame, factor: float = 5.0) -> DataFrame
     ``line`` and the layout field ``class_nbr``; equal lines are one section. ``deviation`` is the median distance from the median. Where it is 0, every
     section of another size is returned.
 
-    Both medians come from the number of sections of each size, so a frequent course brings no more rows than it has sizes.
+    Both medians come from the number of sections of each size, so a frequent course brings no more rows than it has sizes. Lines are
+    compared by their fields and a 64-bit hash, so no text is shuffled that the result does not need. All columns are part of that
+    comparison, which lets Spark compute it once for the sizes and for the result.
     """
-    rows = course_gap_rows(sections).dropDuplicates(["line"]).select("class_nbr", "course", "year", "season", "enrolled")
-    sizes = rows.groupBy("course", "enrolled").agg(F.count(F.lit(1)).alias("n"))
-    medians = _median(sizes, "enrolled", "median_enrolled")
+    fields = ["class_nbr", "course", "year", "season", "enrolled"]
+    rows = course_gap_rows(sections).where(F.col("course").isNotNull()).select(*fields, F.xxhash64("line").alias("line_hash")).distinct()
+    sizes = rows.groupBy("course", "enrolled").agg(F.count(F.lit(1)).alias("n")).withColumn("median_enrolled", _median("enrolled"))
     distance = F.abs(F.col("enrolled") - F.col("median_enrolled"))
-    deviations = _median(sizes.join(medians, "course").withColumn("distance", distance), "distance", "deviation")
-    unusual = sizes.join(medians, "course").join(deviations, "course").filter(distance > factor * F.col("deviation")).drop("n")
-    return rows.join(unusual, ["course", "enrolled"]).select("class_nbr", "course", "year", "season", "enrolled", "median_enrolled", "deviation")
+    unusual = sizes.withColumn("distance", distance).withColumn("deviation", _median("distance")).where(F.col("distance") > factor * F.col("deviation"))
+    return rows.join(unusual, ["course", "enrolled"]).select(*fields, "median_enrolled", "deviation")

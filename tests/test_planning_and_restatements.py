@@ -43,6 +43,22 @@ def test_unusual_section_sizes(spark, factor):
     assert ("110", "same", 2010, "Fall", 31, 30.0, 0.0) in expected and rows(found) == sorted(expected, key=str)
 
 
+def test_sections_of_odd_lines_keep_their_sizes(spark):
+    """Equal lines are one section, lines that differ only in another field are two, and lines that end before the course are none."""
+    lines = [f"{i},Fall 2010,North 1,M,9:00-10:00,x,a,30,50" for i in range(5)] + ["9,Fall 2010,North 1,M,9:00-10:00,x,a,90,50"] * 2
+    lines += ["9,Fall 2010,North 1,M,9:00-10:00,x,a,90,51", "8,Fall 2010,North 1,M", "", "8,Fall 2010,North 1,M,9:00-10:00,x,,7,50"]
+    found = section_sizes.section_size_outliers(parse_sections(lines_df(spark, lines), NARROW_LAYOUT, keep_line=True, more_fields=("class_nbr",)))
+    assert rows(found) == [("9", "a", 2010, "Fall", 90, 30.0, 0.0)] * 2
+
+
+def test_section_sizes_read_the_lines_once(spark):
+    lines = [f"{i},Fall 2010,North 1,M,9:00-10:00,x,a,{30 + i // 9 * 40},50" for i in range(10)]
+    found = section_sizes.section_size_outliers(parse_sections(lines_df(spark, lines), NARROW_LAYOUT, keep_line=True, more_fields=("class_nbr",)))
+    assert len(found.collect()) == 1
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Generate explode") == 1 and "ReusedExchange" in plan
+
+
 def test_subtotals_add_up(spark):
     folder = tables_dir("odd")
     found = table_queries.enrollment_subtotals(spark, folder).collect()
